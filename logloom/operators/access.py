@@ -36,9 +36,14 @@ def visits_per_uri(log: DataFrame) -> DataFrame:
     return log.groupBy("uri").agg(F.count(F.lit(1)).alias("visits"))
 
 
+def top_k_visits(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``place, uri, visits`` from per-URI counts: most visits first, ties by the smaller URI."""
+    return top_k(counts, [F.col("visits").desc(), F.col("uri").asc()], k)
+
+
 def top_uris(log: DataFrame, k: int = 10) -> DataFrame:
     """``place, uri, visits``: the ``k`` most visited URIs, ties by the smaller URI; ties are kept."""
-    return top_k(visits_per_uri(log), [F.col("visits").desc(), F.col("uri").asc()], k)
+    return top_k_visits(visits_per_uri(log), k)
 
 
 def top_visit_levels(log: DataFrame, k: int = 10) -> DataFrame:

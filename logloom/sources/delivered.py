@@ -21,6 +21,11 @@ from logloom.functions.text import strip_bom
 from logloom.sources.text import read_text_lines
 
 
+def _in_folder(name: str):
+    """True for paths with a folder called ``name`` anywhere, the first one included."""
+    return F.concat(F.lit("/"), F.col("path")).contains(f"/{name}/")
+
+
 def _clean(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", strip_bom("line", "line_no").alias("line"))
 
@@ -28,14 +33,14 @@ def _clean(lines: DataFrame) -> DataFrame:
 def search_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
     """Lines of search-log files (a ``/search/`` folder, ``.txt`` suffix)."""
     lines = read_text_lines(spark, paths, root=root, path_glob="*.txt")
-    return _clean(lines.where(F.col("path").contains("/search/")))
+    return _clean(lines.where(_in_folder("search")))
 
 
 def access_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None, gzip_only: bool = False) -> DataFrame:
     """Lines of access-log files (an ``/access/`` folder, ``.log`` or ``.log.gz``)."""
     glob = "*.log.gz" if gzip_only else "*{.log,.log.gz}"
     lines = read_text_lines(spark, paths, root=root, path_glob=glob)
-    return _clean(lines.where(F.col("path").contains("/access/")))
+    return _clean(lines.where(_in_folder("access")))
 
 
 def lookup_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
