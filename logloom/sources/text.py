@@ -73,7 +73,9 @@ def number_lines(raw: DataFrame, root: str | None = None, restore_bom: bool = Tr
         # 3 or 2 when a UTF-8 byte-order mark was skipped.
         (F.col("file_size") - F.sum("_bytes").over(whole)).alias("_unread"),
     )
-    numbered = pos.join(blocks, ["file", "block_start"], "inner")
+    # One row per file split: input bytes / split size rows (about 150 bytes each, so a million
+    # splits, over 100 TB at 128 MB, is about 150 MB). Broadcasting it keeps every line in place.
+    numbered = pos.join(F.broadcast(blocks), ["file", "block_start"], "inner")
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     line = F.col("line")
     if restore_bom:
