@@ -38,7 +38,7 @@ from logloom.functions.text import format_timestamp_text, tab_join
 from logloom.operators import access, joins, sampling, search
 from logloom.session import work_dir
 from logloom.sources import delivered
-from logloom.sources.logs import parse_access_lines, parse_search_lines
+from logloom.sources.logs import parse_access_lines, parse_lookup_lines, parse_search_lines
 from logloom.sources.sinks import write_lines
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_text_lines
@@ -47,8 +47,11 @@ from logloom.sources.text import read_text_lines
 ORDINALS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"]
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    if path.endswith(".parquet"):
+def _is_parquet(path: str, fmt: str) -> bool:
+    """``fmt`` is "parquet", "text" or "auto": a ``.parquet`` path or a local folder of Parquet files."""
+    if fmt != "auto":
+        return fmt == "parquet"
+    if path.rstrip("/").endswith(".parquet"):
         return True
     local = path[5:] if path.startswith("file:") else path
     if os.path.isdir(local):
@@ -56,20 +59,36 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def load_search(spark: SparkSession, path: str) -> DataFrame:
-    """A search log from a Parquet table or from delivered search files (row_id = arrival order)."""
-    if _is_parquet(spark, path):
+def _arrival_order() -> Column:
+    # Delivered lines carry no row id; the file path and line number order them within a file.
+    return F.struct("path", "line_no")
+
+
+def load_search(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
+    """A search log from a Parquet table or from delivered search files.
+
+    For files, ``row_id`` is ``(path, line_no)``, which orders a file's searches by arrival.
+    """
+    if _is_parquet(path, fmt):
         return spark.read.parquet(path)
     valid, _ = parse_search_lines(delivered.search_lines(spark, path, path))
-    return valid.withColumn("row_id", F.monotonically_increasing_id())
+    return valid.withColumn("row_id", _arrival_order())
 
 
-def load_access(spark: SparkSession, path: str, drop_trailing_empty: bool = False) -> DataFrame:
-    """An access log from a Parquet table or from delivered access files."""
-    if _is_parquet(spark, path):
+def load_access(spark: SparkSession, path: str, drop_trailing_empty: bool = False, fmt: str = "auto") -> DataFrame:
+    """An access log from a Parquet table or from delivered access files (``row_id`` as above)."""
+    if _is_parquet(path, fmt):
         return spark.read.parquet(path)
     valid, _ = parse_access_lines(delivered.access_lines(spark, path, path), drop_trailing_empty)
-    return valid.withColumn("row_id", F.monotonically_increasing_id())
+    return valid.withColumn("row_id", _arrival_order())
+
+
+def load_lookup(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
+    """User lookup records from a Parquet table or from delivered ``lookup/users.txt`` files."""
+    if _is_parquet(path, fmt):
+        return spark.read.parquet(path)
+    parsed, _ = parse_lookup_lines(delivered.lookup_lines(spark, path, path))
+    return parsed.withColumn("row_id", _arrival_order()).select("row_id", "uid", "info", "extra")
 
 
 def _num(c: str) -> Column:
@@ -253,12 +272,12 @@ def sorted_sample_job(spark: SparkSession, input_path: str, output_path: str, fr
 
 
 def lookup_join_job(spark: SparkSession, input_path: str, lookup_path: str, output_path: str) -> int:
-    return _report(render_lookup_join(load_access(spark, input_path), spark.read.parquet(lookup_path)), output_path)
+    return _report(render_lookup_join(load_access(spark, input_path), load_lookup(spark, lookup_path)), output_path)
 
 
 def shuffle_join_job(spark: SparkSession, input_path: str, lookup_path: str, output_path: str) -> int:
     log = load_access(spark, input_path, drop_trailing_empty=True)
-    return _report(render_shuffle_join(log, spark.read.parquet(lookup_path)), output_path)
+    return _report(render_shuffle_join(log, load_lookup(spark, lookup_path)), output_path)
 
 
 def export_search_tsv_job(log: DataFrame, output_path: str) -> None:

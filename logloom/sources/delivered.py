@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import strip_bom
-from logloom.sources.text import read_text_lines
+from logloom.sources.text import read_text_lines, strip_root
+
+# Folder and name tests look at the whole path, so a root that is itself the search or lookup
+# folder still counts; the path is made relative to the root afterwards.
 
 
 def _in_folder(name: str):
@@ -26,24 +29,30 @@ def _in_folder(name: str):
     return F.concat(F.lit("/"), F.col("path")).contains(f"/{name}/")
 
 
-def _clean(lines: DataFrame) -> DataFrame:
-    return lines.select("path", "line_no", strip_bom("line", "line_no").alias("line"))
+def _read(spark: SparkSession, paths, glob: str) -> DataFrame:
+    return read_text_lines(spark, paths, root=None, path_glob=glob)
+
+
+def _clean(lines: DataFrame, root: str | None) -> DataFrame:
+    return lines.select(
+        strip_root(F.col("path"), root).alias("path"), "line_no", strip_bom("line", "line_no").alias("line")
+    )
 
 
 def search_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
     """Lines of search-log files (a ``/search/`` folder, ``.txt`` suffix)."""
-    lines = read_text_lines(spark, paths, root=root, path_glob="*.txt")
-    return _clean(lines.where(_in_folder("search")))
+    lines = _read(spark, paths, "*.txt")
+    return _clean(lines.where(_in_folder("search")), root)
 
 
 def access_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None, gzip_only: bool = False) -> DataFrame:
     """Lines of access-log files (an ``/access/`` folder, ``.log`` or ``.log.gz``)."""
     glob = "*.log.gz" if gzip_only else "*{.log,.log.gz}"
-    lines = read_text_lines(spark, paths, root=root, path_glob=glob)
-    return _clean(lines.where(_in_folder("access")))
+    lines = _read(spark, paths, glob)
+    return _clean(lines.where(_in_folder("access")), root)
 
 
 def lookup_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
     """Lines of user lookup files (``lookup/users.txt``)."""
-    lines = read_text_lines(spark, paths, root=root, path_glob="users.txt")
-    return _clean(lines.where(F.col("path").endswith("lookup/users.txt")))
+    lines = _read(spark, paths, "users.txt")
+    return _clean(lines.where(F.col("path").endswith("/lookup/users.txt")), root)

@@ -35,16 +35,21 @@ def _strip_scheme(path: str) -> str:
     return path
 
 
+def strip_root(path: Column, root: str | None) -> Column:
+    """``path`` made relative to ``root`` when it lies under it."""
+    if not root:
+        return path
+    prefix = _strip_scheme(root).rstrip("/") + "/"
+    pos = F.instr(path, prefix)
+    start = pos + F.lit(len(prefix))
+    return F.when(pos > 0, path.substr(start, F.length(path))).otherwise(path)
+
+
 def relative_path(file_uri: Column, root: str | None) -> Column:
     """The decoded path of a file, made relative to ``root`` when it lies under it."""
     # File paths come back URI-encoded; a literal '+' stays '+', so protect it before decoding.
     decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
-    if not root:
-        return decoded
-    prefix = _strip_scheme(root).rstrip("/") + "/"
-    pos = F.instr(decoded, prefix)
-    start = pos + F.lit(len(prefix))
-    return F.when(pos > 0, decoded.substr(start, F.length(decoded))).otherwise(decoded)
+    return strip_root(decoded, root)
 
 
 def number_lines(raw: DataFrame, root: str | None = None, restore_bom: bool = True) -> DataFrame:
@@ -153,6 +158,9 @@ def read_tagged_lines(
     leading byte-order mark on line 1.
     """
     mapping = dict(suffix_to_tag or DEFAULT_SIDES)
-    lines = read_text_lines(spark, paths, root=root, path_glob=suffix_glob(list(mapping)))
+    lines = read_text_lines(spark, paths, root=None, path_glob=suffix_glob(list(mapping)))
+    # Suffixes are tested on the whole path, so one naming a folder still matches under any root.
     tagged = tag_by_suffix(lines, mapping)
-    return tagged.select("path", "line_no", "tag", strip_bom("line", "line_no").alias("line"))
+    return tagged.select(
+        strip_root(F.col("path"), root).alias("path"), "line_no", "tag", strip_bom("line", "line_no").alias("line")
+    )

@@ -82,3 +82,24 @@ def test_pv_uv_job_on_delivered_text(spark, scratch):
     out = os.path.join(scratch, "pvuv")
     jobs.pv_uv_job(spark, os.path.join(scratch, "in"), out)
     assert _lines(spark, out) == ["/a\tpv: 3\tuv：2"]
+
+
+def test_join_jobs_on_delivered_text(spark, scratch):
+    # Made-up access and lookup files; u1 has two lookup lines, the later one wins in the lookup join.
+    root = os.path.join(scratch, "delivery")
+    os.makedirs(os.path.join(root, "access"))
+    os.makedirs(os.path.join(root, "lookup"))
+    fields = ["/a", "192.0.2.1", "2026-03-02T00:00:01", "u1", "GET", "200", "5", "-", "ag", "s1", "t1"]
+    other = fields[:3] + ["u2"] + fields[4:]
+    with open(os.path.join(root, "access", "node-0.log"), "w") as fh:
+        fh.write("\t".join(fields) + "\n" + "\t".join(other) + "\n")
+    with open(os.path.join(root, "lookup", "users.txt"), "w") as fh:
+        fh.write("u1\told\nu1\tnew\tcity=x\n")
+    out = os.path.join(scratch, "enriched")
+    jobs.lookup_join_job(spark, root, os.path.join(root, "lookup"), out)
+    assert _lines(spark, out) == ["\t".join(fields) + "\tnew"]
+    out = os.path.join(scratch, "pairs")
+    jobs.shuffle_join_job(spark, root, os.path.join(root, "lookup"), out)
+    assert sorted(_lines(spark, out)) == sorted(
+        ["u1\t" + "\t".join(fields) + "\tu1\told", "u1\t" + "\t".join(fields) + "\tu1\tnew\tcity=x"]
+    )
