@@ -4,7 +4,7 @@ Input is an access-log DataFrame with ``row_id, uri, client_ip, ts, uid, method,
 referer, agent, session, trace``. URIs and uids compare exactly: case, a trailing slash and
 percent-encoding all make a difference.
 
-The page-view reports follow the site's original line format, in which a request whose last field
+The page-view reports follow the site's log line format, in which a request whose last field
 (the trace) is empty ends in an empty field and is not counted; ``complete_requests`` applies that
 rule.
 """

@@ -1,7 +1,7 @@
 """Batch jobs: read a log, answer one question, write the answer as text lines or a table.
 
 Inputs are either typed Parquet tables or folders of delivered text files (see ``load_search``
-and ``load_access``). Text outputs use the original report layouts; ``⇥`` below is a tab:
+and ``load_access``). Text outputs use the established report layouts; ``⇥`` below is a tab:
 
 =====================  ==============================================================
 job                    written lines
