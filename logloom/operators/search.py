@@ -317,3 +317,22 @@ def rank_cdf_heavy_users(log: DataFrame, more_than: int = 10, max_rank: int = 10
     heavy = per_user_rank.withColumn("_searches", user_total).where(F.col("_searches") > more_than)
     counts = heavy.where(F.col("rank").isNotNull()).groupBy("rank").agg(F.sum("n").alias("n"))
     return _cdf(counts, max_rank, None)
+
+
+def keyword_click_depth(log: DataFrame, page_size: int = 10) -> DataFrame:
+    """``keyword, ranked, mean_rank, max_rank, beyond_first_page`` per keyword with ranked clicks.
+
+    How far down the result list users go for each query: the mean and deepest clicked rank and
+    the share of clicks below the first ``page_size`` results. Rows without a rank are left out.
+    """
+    ranked = log.where(F.col("rank").isNotNull())
+    per_keyword = ranked.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("ranked"),
+        F.avg("rank").alias("mean_rank"),
+        F.max("rank").alias("max_rank"),
+        F.count_if(F.col("rank") > page_size).alias("_deep"),
+    )
+    return per_keyword.select(
+        "keyword", "ranked", "mean_rank", "max_rank",
+        (F.col("_deep").cast("double") / F.col("ranked")).alias("beyond_first_page"),
+    )

@@ -206,3 +206,17 @@ SELECT uid, '1' AS tag, row_id,
             ELSE coalesce(info, '') END AS payload
 FROM user_info
 """
+
+
+def referer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 hosts referring the most requests, with distinct visitors."""
+    return access.referer_hosts(_access(spark, data_dir))
+
+
+REFERER_HOSTS_SQL = r"""
+SELECT (row_number() OVER (ORDER BY requests DESC, host))::INTEGER AS place, host, requests, visitors FROM (
+  SELECT regexp_extract(lower(referer), '^(?:https?://)?(?:www\.)?([^/:?#]*)', 1) AS host,
+         count(*)::BIGINT AS requests, count(DISTINCT uid)::BIGINT AS visitors
+  FROM access_log WHERE referer IS NOT NULL AND referer NOT IN ('', '-') GROUP BY 1)
+ORDER BY requests DESC, host LIMIT 20
+"""

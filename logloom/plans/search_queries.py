@@ -366,3 +366,15 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches and estimated distinct users per day."""
     return sketches.approx_daily_users(_log(spark, data_dir))
+
+
+def keyword_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, mean and deepest clicked rank and the share of clicks past the first page."""
+    return search.keyword_click_depth(_log(spark, data_dir))
+
+
+KEYWORD_CLICK_DEPTH_SQL = """
+SELECT keyword, count(*)::BIGINT AS ranked, avg(rank) AS mean_rank, max(rank) AS max_rank,
+       count(*) FILTER (WHERE rank > 10) / count(*) AS beyond_first_page
+FROM search_log WHERE rank IS NOT NULL GROUP BY keyword
+"""

@@ -28,6 +28,7 @@ def _access(row_id, uri, uid, trace="t"):
 
 def test_search_streams_across_restart(spark, scratch):
     source = os.path.join(scratch, "search")
+    # Made-up searches: a hot user, the empty uid and a cold user.
     first = [_search(i, "hot", i) for i in range(1, 8)] + [_search(8, "", 5), _search(9, "cold", 61)]
     # The second batch holds a row two days late and the rows that push "hot" past ten.
     second = [_search(i, "hot", i) for i in range(10, 15)] + [_search(15, "cold", -2 * 24 * 60)]
@@ -61,6 +62,7 @@ def test_search_streams_across_restart(spark, scratch):
 
 def test_access_streams_count_visitors_once(spark, scratch):
     src = os.path.join(scratch, "access")
+    # Made-up requests; row 4 has an empty trace and is not a complete request.
     first = [_access(1, "/a", "u1"), _access(2, "/a", "u1"), _access(3, "/b", "u2"), _access(4, "/a", "u3", "")]
     second = [_access(5, "/a", "u1"), _access(6, "/a", "u2"), _access(7, "/c", ""), _access(8, "/c", "")]
     sink, checkpoint = os.path.join(scratch, "pvuv"), os.path.join(scratch, "pvuv-chk")

@@ -39,6 +39,7 @@ def test_line_numbers_survive_many_splits(spark, scratch):
 
 def test_endings_bom_gzip_and_blank_lines(spark, scratch):
     root = os.path.join(scratch, "in")
+    # Made-up files: a byte-order mark, CRLF, a doubled CR, a blank line, an inner CR, no final LF.
     _write(os.path.join(root, "a", "plain.txt"), "﻿first\r\nsecond\r\r\n\nin\rside\nlast".encode())
     _write(os.path.join(root, "a", "packed.txt.gz"), b"g1\r\ng2\n")
     got = sorted((r.path, r.line_no, r.line) for r in read_text_lines(spark, root, root=root).collect())
