@@ -89,7 +89,7 @@ def user_trails(log: DataFrame, sep: str = "#", slice_rows: int = TRAIL_SLICE_RO
     where it lies, then the slices are joined in order. A crawler's millions of requests are thus
     concatenated by many tasks; only the final string, which must be whole, is assembled in one.
     """
-    sliced = log.select("uid", "uri", "row_id", F.floor(F.col("row_id") / F.lit(slice_rows)).alias("_slice"))
+    sliced = log.select("uid", "uri", "row_id", _slice_of(log, slice_rows).alias("_slice"))
     parts = sliced.groupBy("uid", "_slice").agg(
         F.expr(f"listagg(uri, '{_sql_string(sep)}') WITHIN GROUP (ORDER BY row_id)").alias("_part")
     )
@@ -98,6 +98,15 @@ def user_trails(log: DataFrame, sep: str = "#", slice_rows: int = TRAIL_SLICE_RO
     )
 
 
+def _slice_of(log: DataFrame, slice_rows: int):
+    """Consecutive row ids share a slice. A ``row_id`` of (path, line_no), as read from delivered
+    files, is sliced by line number within each file; slices order like the rows they hold."""
+    kind = log.schema["row_id"].dataType.typeName()
+    if kind == "struct":
+        return F.struct(F.col("row_id.path"), F.floor(F.col("row_id.line_no") / F.lit(slice_rows)))
+    return F.floor(F.col("row_id") / F.lit(slice_rows))
+
+
 def _sql_string(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 

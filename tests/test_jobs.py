@@ -103,3 +103,17 @@ def test_join_jobs_on_delivered_text(spark, scratch):
     assert sorted(_lines(spark, out)) == sorted(
         ["u1\t" + "\t".join(fields) + "\tu1\told", "u1\t" + "\t".join(fields) + "\tu1\tnew\tcity=x"]
     )
+
+
+def test_user_trails_job_on_delivered_text(spark, scratch):
+    # Made-up requests over two files; each user's trail follows its file's line order.
+    root = os.path.join(scratch, "trails")
+    os.makedirs(os.path.join(root, "access"))
+    base = ["192.0.2.1", "2026-03-02T00:00:01"]
+    tail = ["GET", "200", "5", "-", "ag", "s1", "t"]
+    with open(os.path.join(root, "access", "node-0.log"), "w") as fh:
+        for uri, uid in [("/a", "u1"), ("/b", "u1"), ("/c", "u2"), ("/a", "u1")]:
+            fh.write("\t".join([uri, *base, uid, *tail]) + "\n")
+    out = os.path.join(scratch, "trails-out")
+    jobs.user_trails_job(spark, root, out)
+    assert sorted(_lines(spark, out)) == ["u1\t/a#/b#/a", "u2\t/c"]
