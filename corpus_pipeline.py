@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.llm import decontaminate, jaccard_join, language, packing, repeats
 from logloom.llm.staging import stage
@@ -27,7 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep passages that several documents share only in the first of them."""
-    return repeats.without_repeats(docs, repeats.repeated_paragraphs(docs))
+    kept = repeats.without_repeats(docs, repeats.repeated_paragraphs(docs))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
