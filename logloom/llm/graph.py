@@ -37,7 +37,8 @@ def components(links: DataFrame) -> DataFrame:
             both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct(),
             "edges",
         )
-        low = stage(large.groupBy("u").agg(F.min("v").alias("low")), "stars")
+        # No item has many smaller neighbours now, so this join needs no splitting.
+        low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = stage(small.union(low).distinct(), "edges")
     return edges.select(F.col("u").alias("item"), F.col("v").alias("component")).union(
@@ -50,12 +51,14 @@ def link_in_buckets(
     order: list[str],
     fits: Callable[[str, str], Column],
     check: Callable[[DataFrame], DataFrame],
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Components of items that share a bucket and pass ``check``, as ``components`` returns them.
 
     ``members`` has ``bucket``, ``item`` and further columns. ``fits(x, y)`` is a condition on two
     members, given as column prefixes, which every true pair meets in one of its buckets.
-    ``check`` gets pairs (a, b) and returns those that are truly similar.
+    ``check`` gets pairs (a, b) and returns those that are truly similar. ``details`` has one row
+    per ``item`` with more columns for ``fits``; it joins only members that share their bucket.
 
     First every member is compared with its bucket's hub, the one that is first by ``order``.
     Then only pairs in different components remain, and each has a member outside its hub's
@@ -66,7 +69,15 @@ def link_in_buckets(
     hub = F.min(F.struct(*order, *[c for c in ["item", *extra] if c not in order])).alias("hub")
     hubs = members.groupBy("bucket").agg(hub, F.min("item").alias("low"), F.max("item").alias("high"))
     hubs = stage(hubs.where("low <> high").select("bucket", "hub"), "hubs")
-    shared = stage(members.join(hubs, "bucket").distinct(), "members")
+    shared = members.join(hubs, "bucket").distinct()
+    if details is not None:
+        more = [c for c in details.columns if c != "item"]
+        of_hub = details.select(F.col("item").alias("_item"), *[F.col(c).alias(f"_{c}") for c in more])
+        shared = shared.join(details, "item").join(of_hub, F.col("hub.item") == F.col("_item"))
+        shared = shared.withColumn("hub", F.struct("hub.*", *[F.col(f"_{c}").alias(c) for c in more]))
+        shared = shared.drop(*of_hub.columns)
+        extra += more
+    shared = stage(shared, "members")
 
     def pairs(df: DataFrame, x: str, y: str) -> DataFrame:
         return df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()

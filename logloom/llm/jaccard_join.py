@@ -182,9 +182,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
     parity = [f"p{j}" for j in range(PARITY_WORDS)]
     firsts = found.join(classes.withColumnRenamed("mark", "_mark"), (F.col("doc_id") == F.col("item")) & (F.col("mark") == F.col("_mark")))
-    firsts = firsts.dropDuplicates(["item"])
-    members = firsts.select("item", "n", *parity, F.posexplode("prefix").alias("position", "bucket"))
-    labels = link_in_buckets(members, ["position"], _fits(percent), _verifier(docs, size, percent))
+    members = firsts.select("item", "n", F.posexplode("prefix").alias("position", "bucket"))
+    parities = stage(firsts.select("item", *parity).distinct(), "parities")
+    labels = link_in_buckets(members, ["position"], _fits(percent), _verifier(docs, size, percent), parities)
     merged = classes.join(labels, "item", "left").select("mark", F.coalesce("component", "item").alias("component"))
     return found.select("doc_id", "n", "mark").join(stage(merged, "classes"), "mark", "left").select(
         "doc_id",
