@@ -127,9 +127,10 @@ class SquareSumPacker:
 
     def place(self, length: int) -> int:
         """The fill level, 0 for an empty window, at which a piece of ``length`` adds least."""
-        cost = self.levels[length:] - self.levels[: self.size - length + 1]
-        cost[0] += 1  # an empty window costs the new level only; the others also leave their old one
-        cost[self.size - length] -= self.levels[self.size]
+        # A count that goes from n to n + 1 adds 2 n + 1 to the sum; from n to n - 1 it takes 2 n - 1.
+        cost = 2 * (self.levels[length:] - self.levels[: self.size - length + 1]) + 2
+        cost[0] -= 1  # an empty window leaves no level
+        cost[-1] -= 1  # a full one reaches none
         cost[1:][self.levels[1 : self.size - length + 1] == 0] = np.iinfo(np.int64).max
         return self.size - length - int(np.argmin(cost[::-1]))
 
