@@ -2,7 +2,8 @@
 
     python -m logloom <job> <input> [<lookup>] <output>
 
-Inputs are Parquet tables or folders of delivered text files. See ``logloom.plans.jobs``.
+Inputs are Parquet tables or text files of any name. ``--tree`` marks an input folder that holds
+several kinds of delivered files. See ``logloom.plans.jobs``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 
 from logloom.plans import ingest_jobs, jobs
 from logloom.session import build_session
+from logloom.sources.delivered import Source
 
 # Jobs taking (spark, input, output).
 SINGLE_INPUT = {
@@ -41,14 +43,21 @@ WITH_LOOKUP = {
     "shuffle_join": jobs.shuffle_join_job,
 }
 
+# Jobs that read text only and take its path as it is.
+PLAIN_PATHS = {"sorted_sample", "join_files", "ingest_search", "ingest_access", "load_user_lookup"}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="logloom", description=__doc__.splitlines()[1])
     parser.add_argument("job", choices=sorted({**SINGLE_INPUT, **WITH_LOOKUP}))
     parser.add_argument("paths", nargs="+", help="input [lookup] output")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--format", choices=["auto", "parquet", "text"], default="auto", help="format of the inputs")
+    parser.add_argument("--tree", action="store_true", help="tell the inputs' files apart by folder and suffix")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
+    if args.job not in PLAIN_PATHS:
+        args.paths[:-1] = [Source(path, args.format, args.tree) for path in args.paths[:-1]]
     if args.job in WITH_LOOKUP:
         if len(args.paths) != 3:
             parser.error(f"{args.job} takes <input> <lookup> <output>")

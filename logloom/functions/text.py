@@ -81,14 +81,24 @@ def parse_iso_timestamp(text: Column | str) -> Column:
 
 def format_timestamp_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, followed by ``.ffffff`` only when the microseconds are not zero."""
-    t = _col(ts)
-    micros = F.date_format(t, "SSSSSS")
+    stored = _col(ts).cast("string")
+    micros = F.split_part(stored, F.lit("."), F.lit(2))
     return F.concat(
-        F.date_format(t, "yyyy-MM-dd HH:mm:ss"),
-        F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(F.lit("")),
+        F.substring(stored, 1, 19),
+        F.when(micros != "", F.concat(F.lit("."), F.rpad(micros, 6, "0"))).otherwise(F.lit("")),
     )
 
 
+def compact_timestamp_text(ts: Column | str) -> Column:
+    """``yyyyMMddHHmmss`` of the stored time, whatever the session's time zone."""
+    return F.regexp_replace(F.substring(_col(ts).cast("string"), 1, 19), "[^0-9]", "")
+
+
+def iso_timestamp_text(ts: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of the stored time, whatever the session's time zone."""
+    return F.translate(F.substring(_col(ts).cast("string"), 1, 19), " ", "T")
+
+
 def tab_join(*cols: Column | str) -> Column:
     """Join values with tabs, writing null as an empty field so later fields never shift."""
     return F.concat_ws("\t", *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])

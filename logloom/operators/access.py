@@ -115,11 +115,11 @@ def _sql_string(text: str) -> str:
 def referer_hosts(log: DataFrame, k: int = 20) -> DataFrame:
     """``place, host, requests, visitors``: the ``k`` hosts referring the most requests.
 
-    Only referers that name a URL count (not null, "" or "-"); the host is taken as for clicks.
+    Only referers that name a host count (not null, "", "-" or a path); the host is taken as for clicks.
     Shows where the site's traffic comes from, including its own pages.
     """
     referred = log.where(F.col("referer").isNotNull() & ~F.col("referer").isin("", "-"))
-    per_host = referred.select(host_of("referer").alias("host"), "uid").groupBy("host").agg(
+    per_host = referred.select(host_of("referer").alias("host"), "uid").where("host <> ''").groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("uid").alias("visitors")
     )
     return top_k(per_host, [F.col("requests").desc(), F.col("host").asc()], k)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from logloom.functions.hashing import stable_order_key
 from logloom.functions.urls import host_of, is_url_like
 from logloom.operators.ranking import top_k
+from logloom.operators.spread import spread_join
 
 # A game title; the default search term of the term questions.
 TERM = "仙剑奇侠传"
@@ -63,7 +64,7 @@ def heavy_user_share(log: DataFrame, more_than: int = 10) -> DataFrame:
 def heavy_user_rows(log: DataFrame, more_than: int = 10) -> DataFrame:
     """Every row of users with strictly more than ``more_than`` rows, columns unchanged."""
     users = heavy_users(log, more_than).select("uid")
-    return _rows(log.join(users, "uid", "left_semi"))
+    return _rows(spread_join(log, users, "uid", "left_semi"))
 
 
 def _first_record_per_user(log: DataFrame) -> Column:

@@ -28,9 +28,10 @@ def _bounded_estimate(sketch: Column, rows: Column) -> Column:
 
 
 def _rows_and_distinct(df: DataFrame, keys: Sequence[Column | str], counted: str, rows_name: str, est_name: str) -> DataFrame:
+    # The sketch skips empty strings, but an empty value is one too, so all get a first letter.
     grouped = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(rows_name),
-        F.hll_sketch_agg(F.col(counted), HLL_LG_K).alias("_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col(counted)), HLL_LG_K).alias("_sketch"),
     )
     return grouped.withColumn(est_name, _bounded_estimate(F.col("_sketch"), F.col(rows_name))).drop("_sketch")
 
@@ -53,9 +54,12 @@ def approx_daily_users(search: DataFrame) -> DataFrame:
 def tracked_items_for(support: float, max_error: float) -> int:
     """Items a frequent-items sketch must track so every count is off by less than
     ``min(max_error, support / 2)`` of all rows, which keeps every keyword at or above the support
-    and none below half of it."""
+    and none below half of it. Raises an error when the largest sketch cannot keep that."""
     bound = min(max_error, support / 2.0)
-    return min(MAX_TRACKED_ITEMS, 2 ** math.ceil(math.log2(3.5 / bound)))
+    tracked = 2 ** math.ceil(math.log2(3.5 / bound))
+    if tracked > MAX_TRACKED_ITEMS:
+        raise ValueError(f"an error of {bound:g} needs {tracked} tracked items; at most {MAX_TRACKED_ITEMS} are possible")
+    return tracked
 
 
 def approx_top_keywords(search: DataFrame, support: float = 0.001, max_error: float = 0.0005) -> DataFrame:

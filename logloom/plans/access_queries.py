@@ -218,5 +218,6 @@ SELECT (row_number() OVER (ORDER BY requests DESC, host))::INTEGER AS place, hos
   SELECT regexp_extract(lower(referer), '^(?:https?://)?(?:www\.)?([^/:?#]*)', 1) AS host,
          count(*)::BIGINT AS requests, count(DISTINCT uid)::BIGINT AS visitors
   FROM access_log WHERE referer IS NOT NULL AND referer NOT IN ('', '-') GROUP BY 1)
+WHERE host <> ''
 ORDER BY requests DESC, host LIMIT 20
 """

@@ -1,7 +1,7 @@
 """Batch jobs: read a log, answer one question, write the answer as text lines or a table.
 
-Inputs are either typed Parquet tables or folders of delivered text files (see ``load_search``
-and ``load_access``). Text outputs use the established report layouts; ``⇥`` below is a tab:
+Inputs are either typed Parquet tables or text files of any name (see ``load_search`` and
+``load_access``); a ``Source`` states the format or marks a tree with several kinds of files. Text outputs use the established report layouts; ``⇥`` below is a tab:
 
 =====================  ==============================================================
 job                    written lines
@@ -31,13 +31,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import format_timestamp_text, tab_join
+from logloom.functions.text import compact_timestamp_text, iso_timestamp_text, tab_join
 from logloom.operators import access, joins, sampling, search
-from logloom.session import work_dir
+from logloom.session import work_dir, work_root
 from logloom.sources import delivered
+from logloom.sources.delivered import Source
 from logloom.sources.logs import parse_access_lines, parse_lookup_lines, parse_search_lines
 from logloom.sources.sinks import write_lines
 from logloom.sources.tables import read_table
@@ -47,48 +48,44 @@ from logloom.sources.text import read_text_lines
 ORDINALS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"]
 
 
-def _is_parquet(path: str, fmt: str) -> bool:
-    """``fmt`` is "parquet", "text" or "auto": a ``.parquet`` path or a local folder of Parquet files."""
-    if fmt != "auto":
-        return fmt == "parquet"
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isdir(local):
-        return any(name.endswith(".parquet") for name in os.listdir(local))
-    return False
+def _source(path: str | Source) -> Source:
+    return path if isinstance(path, Source) else Source(path)
 
 
-def _arrival_order() -> Column:
+def _ordered(rows: DataFrame, numbered: bool) -> DataFrame:
     # Delivered lines carry no row id; the file path and line number order them within a file.
-    return F.struct("path", "line_no")
+    line = F.col("line_no") if numbered else F.lit(None).cast("bigint").alias("line_no")
+    return rows.withColumn("row_id", F.struct("path", line))
 
 
-def load_search(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
-    """A search log from a Parquet table or from delivered search files.
+def load_search(spark: SparkSession, path: str | Source, numbered: bool = False) -> DataFrame:
+    """A search log from a Parquet table or from text files of any name.
 
-    For files, ``row_id`` is ``(path, line_no)``, which orders a file's searches by arrival.
+    For files, ``row_id`` is ``(path, line_no)``. Only with ``numbered`` are lines numbered, which
+    orders a file's searches by arrival and costs a second look at the lines.
     """
-    if _is_parquet(path, fmt):
-        return spark.read.parquet(path)
-    valid, _ = parse_search_lines(delivered.search_lines(spark, path, path))
-    return valid.withColumn("row_id", _arrival_order())
+    source = _source(path)
+    if source.is_table(spark):
+        return spark.read.parquet(source.path)
+    return _ordered(parse_search_lines(source.lines(spark, delivered.search_lines, numbered))[0], numbered)
 
 
-def load_access(spark: SparkSession, path: str, drop_trailing_empty: bool = False, fmt: str = "auto") -> DataFrame:
-    """An access log from a Parquet table or from delivered access files (``row_id`` as above)."""
-    if _is_parquet(path, fmt):
-        return spark.read.parquet(path)
-    valid, _ = parse_access_lines(delivered.access_lines(spark, path, path), drop_trailing_empty)
-    return valid.withColumn("row_id", _arrival_order())
+def load_access(spark: SparkSession, path: str | Source, drop_trailing_empty: bool = False, numbered: bool = False) -> DataFrame:
+    """An access log from a Parquet table or from text files (``row_id`` as above)."""
+    source = _source(path)
+    if source.is_table(spark):
+        return spark.read.parquet(source.path)
+    lines = source.lines(spark, delivered.access_lines, numbered)
+    return _ordered(parse_access_lines(lines, drop_trailing_empty)[0], numbered)
 
 
-def load_lookup(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
-    """User lookup records from a Parquet table or from delivered ``lookup/users.txt`` files."""
-    if _is_parquet(path, fmt):
-        return spark.read.parquet(path)
-    parsed, _ = parse_lookup_lines(delivered.lookup_lines(spark, path, path))
-    return parsed.withColumn("row_id", _arrival_order()).select("row_id", "uid", "info", "extra")
+def load_lookup(spark: SparkSession, path: str | Source) -> DataFrame:
+    """User lookup records from a Parquet table or from text files; later lines are newer."""
+    source = _source(path)
+    if source.is_table(spark):
+        return spark.read.parquet(source.path)
+    parsed, _ = parse_lookup_lines(source.lines(spark, delivered.lookup_lines, numbered=True))
+    return _ordered(parsed, True).select("row_id", "uid", "info", "extra")
 
 
 def _num(c: str) -> Column:
@@ -97,13 +94,13 @@ def _num(c: str) -> Column:
 
 def search_line(df: DataFrame) -> Column:
     """A search record as its delivered line: time ``yyyyMMddHHmmss``, then the other fields."""
-    return tab_join(F.date_format("qtime", "yyyyMMddHHmmss"), "uid", "keyword", "rank", "click_order", "url")
+    return tab_join(compact_timestamp_text("qtime"), "uid", "keyword", "rank", "click_order", "url")
 
 
 def access_line(df: DataFrame) -> Column:
     """A request as a tab-separated line of its eleven fields."""
     return tab_join(
-        "uri", "client_ip", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss"), "uid", "method", "status", "bytes",
+        "uri", "client_ip", iso_timestamp_text("ts"), "uid", "method", "status", "bytes",
         "referer", "agent", "session", "trace",
     )
 
@@ -155,7 +152,7 @@ def render_rank_cdf(log: DataFrame, max_rank: int = 10, total: int | None = None
 
 def render_top_term_keywords(log: DataFrame, term: str = search.TERM, k: int = 2) -> DataFrame:
     top = search.top_term_keywords(log, term, k)
-    label = F.element_at(F.array(*[F.lit(o) for o in ORDINALS]), F.col("place"))
+    label = F.get(F.array(*[F.lit(o) for o in ORDINALS]), F.col("place") - 1)
     labelled = F.concat_ws("\t", F.coalesce(label, _num("place")), F.col("keyword"), _num("searches"))
     return top.orderBy("place").select(labelled.alias("line"))
 
@@ -184,7 +181,7 @@ def render_lookup_join(log: DataFrame, user_info: DataFrame) -> DataFrame:
 def render_shuffle_join(log: DataFrame, user_info: DataFrame) -> DataFrame:
     pairs = joins.shuffle_join(log, user_info)
     log_line = tab_join(
-        "uri", "client_ip", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss"), "uid", "method", "status", "bytes",
+        "uri", "client_ip", iso_timestamp_text("ts"), "uid", "method", "status", "bytes",
         "referer", "agent", "session", "trace",
     )
     extra = F.when(F.size("extra") > 0, F.array_join(F.transform("extra", lambda x: F.coalesce(x, F.lit(""))), "\t"))
@@ -196,60 +193,62 @@ def render_shuffle_join(log: DataFrame, user_info: DataFrame) -> DataFrame:
 
 
 def _report(lines: DataFrame, output_path: str) -> int:
-    write_lines(lines, output_path, overwrite=True)
-    return lines.sparkSession.read.text(output_path).count()
+    """Write the lines and return their number, counted while they are written."""
+    seen = Observation()
+    write_lines(lines.observe(seen, F.count(F.lit(1)).alias("lines")), output_path, overwrite=True)
+    return seen.get["lines"]
 
 
-def heavy_user_count_job(spark: SparkSession, input_path: str, output_path: str, more_than: int = 10) -> int:
+def heavy_user_count_job(spark: SparkSession, input_path: str | Source, output_path: str, more_than: int = 10) -> int:
     return _report(render_heavy_user_count(load_search(spark, input_path), more_than), output_path)
 
 
-def heavy_user_share_job(spark: SparkSession, input_path: str, output_path: str, more_than: int = 10) -> int:
+def heavy_user_share_job(spark: SparkSession, input_path: str | Source, output_path: str, more_than: int = 10) -> int:
     return _report(render_heavy_user_share(load_search(spark, input_path), more_than), output_path)
 
 
-def heavy_user_examples_job(spark: SparkSession, input_path: str, output_path: str, more_than: int = 10, k: int = 10) -> int:
-    return _report(render_heavy_user_examples(load_search(spark, input_path), more_than, k), output_path)
+def heavy_user_examples_job(spark: SparkSession, input_path: str | Source, output_path: str, more_than: int = 10, k: int = 10) -> int:
+    return _report(render_heavy_user_examples(load_search(spark, input_path, numbered=True), more_than, k), output_path)
 
 
-def url_search_count_job(spark: SparkSession, input_path: str, output_path: str) -> int:
+def url_search_count_job(spark: SparkSession, input_path: str | Source, output_path: str) -> int:
     return _report(render_url_search_count(load_search(spark, input_path)), output_path)
 
 
-def url_search_share_job(spark: SparkSession, input_path: str, output_path: str) -> int:
+def url_search_share_job(spark: SparkSession, input_path: str | Source, output_path: str) -> int:
     return _report(render_url_search_share(load_search(spark, input_path)), output_path)
 
 
-def url_click_rate_job(spark: SparkSession, input_path: str, output_path: str) -> int:
+def url_click_rate_job(spark: SparkSession, input_path: str | Source, output_path: str) -> int:
     return _report(render_url_click_rate(load_search(spark, input_path)), output_path)
 
 
-def frequent_term_users_job(spark: SparkSession, input_path: str, output_path: str, term: str = search.TERM, at_least: int = 10) -> int:
+def frequent_term_users_job(spark: SparkSession, input_path: str | Source, output_path: str, term: str = search.TERM, at_least: int = 10) -> int:
     return _report(render_frequent_term_users(load_search(spark, input_path), term, at_least), output_path)
 
 
-def rank_cdf_job(spark: SparkSession, input_path: str, output_path: str, max_rank: int = 10, total: int | None = None) -> int:
+def rank_cdf_job(spark: SparkSession, input_path: str | Source, output_path: str, max_rank: int = 10, total: int | None = None) -> int:
     return _report(render_rank_cdf(load_search(spark, input_path), max_rank, total).coalesce(1), output_path)
 
 
-def top_term_keywords_job(spark: SparkSession, input_path: str, output_path: str, term: str = search.TERM, k: int = 2) -> int:
+def top_term_keywords_job(spark: SparkSession, input_path: str | Source, output_path: str, term: str = search.TERM, k: int = 2) -> int:
     return _report(render_top_term_keywords(load_search(spark, input_path), term, k).coalesce(1), output_path)
 
 
-def term_users_job(spark: SparkSession, input_path: str, output_path: str, term: str = search.TERM) -> int:
+def term_users_job(spark: SparkSession, input_path: str | Source, output_path: str, term: str = search.TERM) -> int:
     return _report(render_term_users(load_search(spark, input_path), term), output_path)
 
 
-def pv_uv_job(spark: SparkSession, input_path: str, output_path: str) -> int:
+def pv_uv_job(spark: SparkSession, input_path: str | Source, output_path: str) -> int:
     log = load_access(spark, input_path, drop_trailing_empty=True)
     return _report(render_pv_uv(log), output_path)
 
 
-def user_trails_job(spark: SparkSession, input_path: str, output_path: str) -> int:
-    return _report(render_user_trails(load_access(spark, input_path)), output_path)
+def user_trails_job(spark: SparkSession, input_path: str | Source, output_path: str) -> int:
+    return _report(render_user_trails(load_access(spark, input_path, numbered=True)), output_path)
 
 
-def top_uris_job(spark: SparkSession, input_path: str, output_path: str, k: int = 10) -> DataFrame:
+def top_uris_job(spark: SparkSession, input_path: str | Source, output_path: str, k: int = 10) -> DataFrame:
     """The two-stage top-URI job.
 
     Stage one counts visits per URI and checkpoints the counts in the session's checkpoint folder
@@ -258,25 +257,26 @@ def top_uris_job(spark: SparkSession, input_path: str, output_path: str, k: int
     the same output after a stop therefore gives exactly one complete result. Returns the ranked
     rows (``place, uri, visits``).
     """
+    work_root(spark)
     counts = access.visits_per_uri(load_access(spark, input_path)).checkpoint(eager=True)
     ranked = access.top_k_visits(counts, k)
     _report(ranked.orderBy("place").select(F.col("uri").alias("line")).coalesce(1), output_path)
     return ranked
 
 
-def sorted_sample_job(spark: SparkSession, input_path: str, output_path: str, fraction: float = sampling.DEFAULT_FRACTION, seed: int = 0) -> int:
+def sorted_sample_job(spark: SparkSession, input_path: str | Source, output_path: str, fraction: float = sampling.DEFAULT_FRACTION, seed: int = 0) -> int:
     """Sample delivered lines (keyed by path and line number) and write them sorted by text."""
     lines = read_text_lines(spark, input_path, root=input_path)
     kept = sampling.sorted_sample(lines, fraction, seed, key=["path", "line_no"])
     return _report(kept.select("line"), output_path)
 
 
-def lookup_join_job(spark: SparkSession, input_path: str, lookup_path: str, output_path: str) -> int:
-    return _report(render_lookup_join(load_access(spark, input_path), load_lookup(spark, lookup_path)), output_path)
+def lookup_join_job(spark: SparkSession, input_path: str | Source, lookup_path: str | Source, output_path: str) -> int:
+    return _report(render_lookup_join(load_access(spark, input_path, numbered=True), load_lookup(spark, lookup_path)), output_path)
 
 
-def shuffle_join_job(spark: SparkSession, input_path: str, lookup_path: str, output_path: str) -> int:
-    log = load_access(spark, input_path, drop_trailing_empty=True)
+def shuffle_join_job(spark: SparkSession, input_path: str | Source, lookup_path: str | Source, output_path: str) -> int:
+    log = load_access(spark, input_path, drop_trailing_empty=True, numbered=True)
     return _report(render_shuffle_join(log, load_lookup(spark, lookup_path)), output_path)
 
 
@@ -289,9 +289,10 @@ def write_search_by_day_job(log: DataFrame, output_path: str) -> None:
     """Write the search rows as a table partitioned by ``day`` (the stored date of ``qtime``).
 
     Only the days present in ``log`` are replaced, so a rerun rewrites them without duplicates and
-    leaves other days alone. Each task writes the days it holds; no day is funnelled into one task.
+    leaves other days alone. Rows are dealt by day into parts of an even size, so a day has few
+    files and a large day is written by several tasks.
     """
-    by_day = log.withColumn("day", F.to_date("qtime"))
+    by_day = log.withColumn("day", F.to_date("qtime")).hint("rebalance", "day")
     by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output_path)
 
 
@@ -317,11 +318,10 @@ FROM search_log
 
 
 def write_search_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the search log partitioned by day (twice, as a rerun would) and count rows per day."""
+    """Write the search log partitioned by day and count rows per day."""
     out = work_dir(spark, "search-by-day")
     log = read_table(spark, data_dir, "search_log")
     write_search_by_day_job(log, out)
-    write_search_by_day_job(log, out)
     written = spark.read.parquet(out)
     return written.groupBy("day").agg(F.count(F.lit(1)).alias("searches"))
 
@@ -330,8 +330,7 @@ WRITE_SEARCH_BY_DAY_SQL = "SELECT CAST(qtime AS DATE) AS day, count(*)::BIGINT A
 
 
 def rerun_top_uris(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the two-stage top-URI job twice into one output and return the ranked rows."""
+    """Run the restartable two-stage top-URI job and return the ranked rows."""
     input_path = os.path.join(data_dir, "access_log.parquet")
     out = work_dir(spark, "top-uris")
-    top_uris_job(spark, input_path, out)
     return top_uris_job(spark, input_path, out)

@@ -1,7 +1,10 @@
-"""The kinds of delivered files, told apart by folder and suffix.
+"""What a job reads, and the kinds of files in a mixed delivery tree.
+
+A job takes the path it is given: a typed table, or text files of any name. Only for a ``Source``
+marked as a ``tree``, which holds several kinds of files, are these told apart by folder and suffix:
 
 * search logs: ``.../search/.../*.txt``, six tab-separated fields
-* access logs: ``.../access/...*.log`` or ``*.log.gz``, eleven tab-separated fields
+* access logs: ``.../access/...*.log`` or ``*.gz``, eleven tab-separated fields
 * user lookup: ``.../lookup/users.txt``, ``uid<TAB>info[<TAB>extra...]``
 * join sides: files ending ``a.txt`` and ``b.txt``, comma-separated
 
@@ -12,13 +15,43 @@ leading byte-order mark on line 1 removed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import strip_bom
-from logloom.sources.text import read_text_lines, strip_root
+from logloom.sources.text import has_files, read_plain_lines, read_text_lines, strip_root
+
+
+@dataclass(frozen=True)
+class Source:
+    """An input path with its format: "parquet", "text", or "auto" to look for Parquet files.
+
+    ``tree`` marks a folder that holds several kinds of delivered text files.
+    """
+
+    path: str
+    fmt: str = "auto"
+    tree: bool = False
+
+    def is_table(self, spark: SparkSession) -> bool:
+        if self.fmt not in ("auto", "parquet", "text"):
+            raise ValueError(f"unknown format {self.fmt!r}")
+        if self.fmt == "auto":
+            return not self.tree and has_files(spark, self.path, "*.parquet")
+        return self.fmt == "parquet"
+
+    def lines(self, spark: SparkSession, of_tree: Callable[..., DataFrame], numbered: bool) -> DataFrame:
+        """The source's text lines, with ``line_no`` if ``numbered``; an error without any file."""
+        if self.tree:
+            return of_tree(spark, self.path, self.path)
+        if not has_files(spark, self.path):
+            raise FileNotFoundError(f"no files under {self.path}")
+        if numbered:
+            return _clean(read_text_lines(spark, self.path), self.path)
+        return read_plain_lines(spark, self.path)
 
 # Folder and name tests look at the whole path, so a root that is itself the search or lookup
 # folder still counts; the path is made relative to the root afterwards.
@@ -46,8 +79,8 @@ def search_lines(spark: SparkSession, paths: str | Sequence[str], root: str | No
 
 
 def access_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None, gzip_only: bool = False) -> DataFrame:
-    """Lines of access-log files (an ``/access/`` folder, ``.log`` or ``.log.gz``)."""
-    glob = "*.log.gz" if gzip_only else "*{.log,.log.gz}"
+    """Lines of access-log files (an ``/access/`` folder, ``.log`` or any ``.gz``)."""
+    glob = "*.gz" if gzip_only else "*{.log,.gz}"
     lines = _read(spark, paths, glob)
     return _clean(lines.where(_in_folder("access")), root)
 

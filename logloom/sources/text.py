@@ -107,6 +107,21 @@ def _scan(spark: SparkSession, paths: str | Sequence[str], path_glob: str | None
     )
 
 
+def read_plain_lines(spark: SparkSession, paths: str | Sequence[str], path_glob: str | None = None) -> DataFrame:
+    """``path`` and ``line`` of text files in one scan, for work that needs no line numbers.
+
+    The line ending, a carriage return included, and a byte-order mark at a file's start are gone.
+    """
+    raw = _scan(spark, paths, path_glob, recursive=True)
+    return raw.select(relative_path(F.col("file"), None).alias("path"), F.regexp_replace("line", "^\uFEFF|\r\\z", "").alias("line"))
+
+
+def has_files(spark: SparkSession, path: str, path_glob: str = "*") -> bool:
+    """Whether a file matching ``path_glob`` lies at or under ``path``; names are listed, not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", path_glob)
+    return bool(files.load(path).select("path").head(1))
+
+
 def read_text_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
