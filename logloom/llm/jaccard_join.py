@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.graph import link_in_buckets
-from logloom.llm.staging import stage, summed
+from logloom.llm.staging import scratch, stage, summed
 from logloom.llm.tokens import bounds, mix, shingles, slices, words
 
 # Fixed sizes of the two frequency sketches; they order n-grams and never drop any.
@@ -174,7 +174,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     empty set and stand alone; a text of fewer words than ``size`` is one n-gram; repeated rows get
     the same answer each; a row without ``doc_id`` keeps a null component.
     """
-    docs = docs.select("doc_id", "text")
+    with scratch():
+        return stage(_grouped(docs.select("doc_id", "text"), size, percent), "groups", keep=True)
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     sketch = frequency_sketch(docs, size)
     found = stage(document_sets(docs, size, percent, sketch), "sets")
     classes = stage(

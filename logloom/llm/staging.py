@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,31 @@ from pyspark.sql import DataFrame
 from logloom.session import work_dir
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back. The files go when the application ends."""
+# Files and folders that the open ``scratch`` blocks of this process have staged.
+_open: list[list] = []
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Tables staged inside are deleted at the end, but for those staged with ``keep``."""
+    _open.append([])
+    try:
+        yield
+    finally:
+        for files, path in _open.pop():
+            files.delete(path, True)
+
+
+def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    """Write ``df`` once and read it back. The files go when the application ends, if not before."""
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(jvm_path)
+    if len(_open) > keep:
+        _open[-1 - keep].append((files, jvm_path))
     return spark.read.schema(df.schema).parquet(path)
 
 
