@@ -103,4 +103,5 @@ def link_in_buckets(
     more = stage(check(rest), "links")
     if more.isEmpty():
         return labels
-    return components(links.union(more))
+    # The components found so far are stars, which takes fewer steps than starting from all links.
+    return components(labels.select(F.col("item").alias("a"), F.col("component").alias("b")).union(more))
