@@ -86,6 +86,7 @@ def access_lines(spark: SparkSession, paths: str | Sequence[str], root: str | No
 
 
 def lookup_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
-    """Lines of user lookup files (``lookup/users.txt``)."""
-    lines = _read(spark, paths, "users.txt")
-    return _clean(lines.where(F.col("path").endswith("/lookup/users.txt")), root)
+    """Lines of user lookup files (``lookup/users.txt``), with the time ``modified`` of their file."""
+    lines = read_text_lines(spark, paths, path_glob="users.txt", with_modified=True)
+    lines = lines.where(F.col("path").endswith("/lookup/users.txt"))
+    return lines.select(strip_root(F.col("path"), root).alias("path"), "line_no", strip_bom("line", "line_no").alias("line"), "modified")

@@ -59,7 +59,7 @@ def number_lines(raw: DataFrame, root: str | None = None, restore_bom: bool = Tr
     text source, in scan order. The result has ``path``, ``line_no`` (1-based within its file),
     ``line``. With ``restore_bom`` a byte-order mark that the Hadoop reader silently skips at the
     start of an uncompressed file is put back on line 1, found by comparing the file size with the
-    bytes of its lines.
+    bytes of its lines. A column ``modified`` stays.
     """
     pos = raw.withColumn("_pos", F.monotonically_increasing_id())
     blocks = pos.groupBy("file", "block_start", "file_size").agg(
@@ -90,6 +90,7 @@ def number_lines(raw: DataFrame, root: str | None = None, restore_bom: bool = Tr
         relative_path(F.col("file"), root).alias("path"),
         line_no.alias("line_no"),
         line.alias("line"),
+        *[c for c in raw.columns if c == "modified"],
     )
 
 
@@ -103,6 +104,7 @@ def _scan(spark: SparkSession, paths: str | Sequence[str], path_glob: str | None
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("line"),
     )
 
@@ -128,14 +130,16 @@ def read_text_lines(
     root: str | None = None,
     path_glob: str | None = None,
     recursive: bool = True,
+    with_modified: bool = False,
 ) -> DataFrame:
     """Read text files (plain or ``.gz``) from files and folders, one row per line.
 
     Returns ``path`` (relative to ``root`` when given), ``line_no`` and ``line`` without its line
     ending, a trailing carriage return counting as part of the ending. Nothing else is changed.
+    ``with_modified`` adds ``modified``, when the line's file was last written.
     """
     raw = _scan(spark, paths, path_glob, recursive)
-    lines = number_lines(raw, root)
+    lines = number_lines(raw if with_modified else raw.drop("modified"), root)
     return lines.withColumn("line", F.regexp_replace("line", "\r\\z", ""))
 
 
