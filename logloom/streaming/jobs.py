@@ -19,6 +19,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -145,9 +146,14 @@ def _ingest_batch(valid_dir: str, rejected_dir: str, root: str | None):
         lines = number_lines(batch, root)
         lines = lines.where(F.concat(F.lit("/"), F.col("path")).contains("/search/"))
         cleaned = lines.select("path", "line_no", strip_bom(F.regexp_replace("line", "\r\\z", ""), "line_no").alias("line"))
-        valid, rejected = parse_search_lines(cleaned)
-        valid.write.mode("overwrite").parquet(sinks.epoch_path(valid_dir, epoch_id))
-        rejected.write.mode("overwrite").parquet(sinks.epoch_path(rejected_dir, epoch_id))
+        # A batch holds a bounded number of files; it is read and numbered once for both outputs.
+        cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, rejected = parse_search_lines(cleaned)
+            valid.write.mode("overwrite").parquet(sinks.epoch_path(valid_dir, epoch_id))
+            rejected.write.mode("overwrite").parquet(sinks.epoch_path(rejected_dir, epoch_id))
+        finally:
+            cleaned.unpersist()
 
     return write
 
