@@ -81,12 +81,16 @@ class Trie:
 
 
 class Lexicon(NamedTuple):
-    """Terms with their weights, which of them may be misspelled, and the score's three coefficients."""
+    """Terms with their weights, which of them may be misspelled, and the score's three coefficients.
+
+    ``harmless`` words look like misspelled terms but are words of their own.
+    """
 
     terms: list[str]
     weights: list[float]
     fuzzy: list[bool]
     coefficients: tuple[float, float, float]
+    harmless: frozenset[str] = frozenset()
 
 
 class Matcher:
@@ -110,14 +114,15 @@ class Matcher:
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
             found = self.trie.exact(word)
-            near = None if found is not None or len(word) < LEAST_FUZZY - 1 else self.trie.one_edit(word)
+            own = found is not None or word in self.lexicon.harmless
+            near = None if own or len(word) < LEAST_FUZZY - 1 else self.trie.one_edit(word)
             if near is not None and not self.lexicon.fuzzy[near]:
                 near = None
             self.known[word] = (found, False) if found is not None else (near, True) if near is not None else None
         return self.known[word]
 
-    def hits(self, part: Slice) -> tuple[np.ndarray, Iterator[tuple[int, int, bool, bool]]]:
-        """Words per text, and every (text, term, misspelled, quoted)."""
+    def hits(self, part: Slice) -> tuple[np.ndarray, Iterator[tuple[int, int, bool, bool, str]]]:
+        """Words per text, and every (text, term, misspelled, quoted, word as written)."""
         data = part.data.copy()
         data[(data >= 65) & (data <= 90)] += 32
         accented = np.zeros(len(data), bool)
@@ -129,16 +134,17 @@ class Matcher:
         tail = data[np.maximum(found.end - 2, found.start)].astype(np.int64) * 256 + data[found.end - 1]
         likely = np.flatnonzero(self.heads[head, size] | self.tails[tail, size])
 
-        def walk() -> Iterator[tuple[int, int, bool, bool]]:
+        def walk() -> Iterator[tuple[int, int, bool, bool, str]]:
             raw = data.tobytes()
             for i in likely.tolist():
                 start, end, doc = int(found.start[i]), int(found.end[i]), int(found.doc[i])
-                if (match := self.look_up(raw[start:end].decode("utf-8", "replace"))) is not None:
+                word = raw[start:end].decode("utf-8", "replace")
+                if (match := self.look_up(word)) is not None:
                     low, high = part.offsets[doc], part.offsets[doc + 1]
                     before = raw[max(low, start - WINDOW_BYTES) : start].decode("utf-8", "ignore")
                     after = raw[end : min(high, end + WINDOW_BYTES)].decode("utf-8", "ignore")
                     marked = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
-                    yield doc, match[0], match[1], marked or any(verb in before for verb in _REPORTING)
+                    yield doc, match[0], match[1], marked or any(verb in before for verb in _REPORTING), word
 
         return np.bincount(found.doc, minlength=part.count), walk()
 
@@ -147,7 +153,7 @@ def _evidence(lexicon: Lexicon, matcher: Matcher, part: Slice) -> np.ndarray:
     """Per text the weight of its terms, and that weight per word, both damped."""
     total = np.zeros(part.count)
     count, hits = matcher.hits(part)
-    for doc, term, misspelled, quoted in hits:
+    for doc, term, misspelled, quoted, _ in hits:
         total[doc] += lexicon.weights[term] * (0.7 if misspelled else 1) * (QUOTED_SHARE if quoted else 1)
     return np.stack([np.log1p(total), np.log1p(100 * total / np.maximum(count, 20))], 1)
 
@@ -217,20 +223,25 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", train_rows:
     draft = Lexicon(names, weights, [len(name) >= LEAST_FUZZY for name in names], (0.0, 0.0, 0.0))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, seen = Matcher(draft), Counter()
+        matcher = Matcher(draft)
         for batch in batches:
-            labels = batch.column("label").to_pylist()
+            labels, seen = batch.column("label").to_pylist(), set()
             for part in slices(batch.column("text")):
-                seen.update({(doc + part.first, term, labels[part.first + doc]) for doc, term, misspelled, _ in matcher.hits(part)[1] if misspelled})
-        for_term = Counter((term, label) for _, term, label in seen)
-        rows = [(term, label, n) for (term, label), n in for_term.items()]
-        columns = zip(*rows) if rows else ([], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["term", "label", "n"])
-
-    # A term whose misspellings turn up in clean documents has harmless neighbours.
-    harmless = sample.mapInArrow(near, "term bigint, label bigint, n bigint").where("label = 0").groupBy("term").agg(F.sum("n")).collect()
-    harmless = {row[0] for row in harmless}
-    draft = draft._replace(fuzzy=[f and i not in harmless for i, f in enumerate(draft.fuzzy)])
+                seen.update((doc + part.first, word) for doc, _, misspelled, quoted, word in matcher.hits(part)[1] if misspelled and not quoted)
+            rows = Counter((word, labels[doc]) for doc, word in seen)
+            columns = [pa.array([w for w, _ in rows], pa.string()), pa.array([l for _, l in rows], pa.int64()), pa.array(rows.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "label", "n"])
+
+    # A misspelled term is spread over toxic and clean documents like the term, a harmless word like most words.
+    used = sample.mapInArrow(near, "word string, label bigint, n bigint").groupBy("word")
+    used = used.agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("total")).collect()
+    matcher, harmless = Matcher(draft), set()
+    for row in used:
+        term = found[matcher.look_up(row.word)[0]]
+        share = (term.toxic + 0.5) / (term.toxic + term.clean + 1)
+        if row.toxic * np.log(share / rate) + (row.total - row.toxic) * np.log((1 - share) / (1 - rate)) <= 0:
+            harmless.add(row.word)
+    draft = draft._replace(harmless=frozenset(harmless))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(draft)

@@ -150,6 +150,19 @@ def test_misspelled_and_quoted_terms():
     assert score[0] > score[2] > score[1] > score[3] == score[4]
 
 
+def test_harmless_neighbours_leave_misspellings_of_a_term_findable(spark):
+    draw = random.Random(6)
+    plain = ["".join(draw.choice("klmnop") for _ in range(8)) for _ in range(300)]
+    rows = [(i, " ".join([*draw.sample(plain, 20), "dunce" if i % 4 == 0 else "dance"])) for i in range(400)]
+    rows.append((401, " ".join([*draw.sample(plain, 20), 'they quoted "duncce" once'])))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
+    lexicon = toxicity.learn(frame(spark, rows), labels)
+    matcher, term = toxicity.Matcher(lexicon), lexicon.terms.index("dunce")
+    assert matcher.look_up("dance") is None
+    assert matcher.look_up("dunce") == (term, False)
+    assert matcher.look_up("dunc3") == matcher.look_up("duncce") == (term, True)
+
+
 def test_likelihood_prefers_learned_order(spark):
     draw = random.Random(4)
     chain = {w: draw.sample("abcdefghijkl", 1)[0] * 3 for w in [c * 3 for c in "abcdefghijkl"]}
