@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import decontaminate, jaccard_join, language, packing, pseudo_likelihood, quality, repeats, topk, toxicity, warc
+from logloom.llm import (
+    collocations,
+    decontaminate,
+    importance,
+    jaccard_join,
+    language,
+    packing,
+    pseudo_likelihood,
+    quality,
+    repeats,
+    topk,
+    toxicity,
+    warc,
+)
 from logloom.session import work_dir
 from logloom.sources.tables import read_table
 
@@ -87,3 +100,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     found = topk.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
     return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
