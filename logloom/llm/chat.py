@@ -110,8 +110,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
 def read_chats(formatted: DataFrame) -> DataFrame:
     """What ``format_chats`` was given, recovered from its texts.
 
-    Returns ``conv_id``, ``turns`` (array of role and text) and ``learned``, the texts under the
-    loss mask in order. A text that breaks the grammar, or is null, gives nulls.
+    Returns ``conv_id``, ``turns`` (array of role and text), ``learned``, the texts under the loss
+    mask in order, and ``chars``, the length of the text read. A text that breaks the grammar, or
+    is null, gives nulls.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +123,12 @@ def read_chats(formatted: DataFrame) -> DataFrame:
                 turns.append(found and [{"role": turn[0], "text": turn[1]} for turn in found])
                 learned.append(None if found is None else [unescape(chat[span["start"] : span["end"]]) for span in loss or []])
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-            columns = [batch.column("conv_id"), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "turns", "learned"])
+            columns = [batch.column("conv_id"), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string())), batch.column("chars")]
+            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "turns", "learned", "chars"])
 
-    schema = "conv_id bigint, turns array<struct<role: string, text: string>>, learned array<string>"
-    return formatted.select("conv_id", "formatted", "loss").mapInArrow(read, schema)
+    schema = "conv_id bigint, turns array<struct<role: string, text: string>>, learned array<string>, chars bigint"
+    chars = F.length("formatted").cast("bigint").alias("chars")
+    return formatted.select("conv_id", "formatted", "loss", chars).mapInArrow(read, schema)
 
 
 def checksums(formatted: DataFrame) -> DataFrame:
@@ -135,14 +137,13 @@ def checksums(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, ``loss_sha256`` all
     text to learn from.
     """
-    sizes = formatted.select("conv_id", F.length("formatted").cast("bigint").alias("formatted_chars"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join("learned", "")
-    found = read_chats(formatted).select(
-        F.col("conv_id"),
+    return read_chats(formatted).select(
+        "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
         F.length(learned).cast("bigint").alias("loss_chars"),
         F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        F.col("chars").alias("formatted_chars"),
     )
-    return found.join(sizes, found["conv_id"].eqNullSafe(sizes["conv_id"])).drop(sizes["conv_id"])

@@ -41,7 +41,9 @@ def test_chats_of_odd_rows(spark):
         (3, 0, "assistant", "same"), (3, 0, "assistant", "same"), (None, 0, "user", ""),
     ]
     turns = spark.createDataFrame([(*row, "extra") for row in rows], "conv_id int, turn int, role string, text string, formatted string")
-    got = {row.conv_id: row for row in chat.checksums(chat.format_chats(turns)).collect()}
+    found = chat.checksums(chat.format_chats(turns))
+    assert found.columns == ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    got = {row.conv_id: row for row in found.collect()}
     said = "user\n</s>\nassistant\nyes\nassistant\n\n"
     assert got[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert (got[1].n_turns, got[1].loss_chars, got[1].loss_sha256) == (3, 3, hashlib.sha256(b"yes").hexdigest())
