@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.staging import stage
+from logloom.llm.staging import plain_names, stage
 
 # Items are searched in blocks of about so many characters, which bounds what is broadcast.
 BLOCK_CHARS = 4_000_000
@@ -132,4 +132,5 @@ def leaked_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.07) ->
 def without_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.07) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay."""
     leaked = stage(leaked_items(docs, items, error_rate).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    plain, doc_id = plain_names(docs, "doc_id")
+    return plain.join(leaked.toDF(doc_id), doc_id, "left_anti").select(plain.columns).toDF(*docs.columns)

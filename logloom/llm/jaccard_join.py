@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.graph import link_in_buckets
-from logloom.llm.staging import scratch, stage, summed
+from logloom.llm.staging import plain_names, scratch, stage, summed
 from logloom.llm.tokens import bounds, mix, shingles, slices, words
 
 # Fixed sizes of the two frequency sketches; they order n-grams and never drop any.
@@ -53,7 +53,7 @@ def frequency_sketch(texts: DataFrame, size: int) -> np.ndarray:
                 total[GRAM_CELLS:] += np.bincount(_word_cells(found.hash), minlength=WORD_CELLS)
         return total
 
-    return np.zeros(GRAM_CELLS + WORD_CELLS, np.int64) + summed(texts.select("text"), count)
+    return summed(texts.select("text"), count, GRAM_CELLS + WORD_CELLS)
 
 
 def _rank_tables(sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,10 +203,12 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Of rows that repeat a ``doc_id`` one stays. Rows without ``doc_id`` all stay.
     """
     groups = similar_documents(docs, size, percent)
-    copies = stage(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = stage(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return single.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    plain, doc_id = plain_names(docs, "doc_id")
+    named = lambda df: df.select(F.col("doc_id").alias(doc_id))
+    copies = stage(named(groups.where("component_id <> doc_id")).distinct(), "copies")
+    kept = plain.join(copies, doc_id, "left_anti")
+    repeated = stage(named(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")), "repeated")
+    if not repeated.isEmpty():
+        single = kept.join(repeated, doc_id, "left_anti").select(plain.columns)
+        kept = single.union(kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]).select(plain.columns))
+    return kept.select(plain.columns).toDF(*docs.columns)

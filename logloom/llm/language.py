@@ -140,13 +140,13 @@ def identified(docs: DataFrame, codes: Codes) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(codes)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, _, unsure = _predict(batch.column("text"), batch.column(batch.num_columns - 1), shared.value)
-            clear = pa.array((names != UNDETERMINED) & ~unsure)
-            yield pa.RecordBatch.from_arrays(batch.columns[:-1], batch.schema.names[:-1]).filter(clear)
+    # Only the text goes through Python, whatever else a row has.
+    @F.arrow_udf("boolean")
+    def clear(text: pa.Array, lettered: pa.Array) -> pa.Array:
+        names, _, unsure = _predict(text, lettered, shared.value)
+        return pa.array((names != UNDETERMINED) & ~unsure)
 
-    return docs.select("*", _lettered().alias("has a letter")).mapInArrow(choose, docs.schema)
+    return docs.where(clear("text", _lettered()))
 
 
 def _lettered() -> Column:

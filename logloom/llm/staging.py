@@ -6,13 +6,13 @@ small ones are broadcast by Spark's own threshold, large joins on them can be sp
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logloom.session import work_dir
 
@@ -45,14 +45,27 @@ def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def summed(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | int:
-    """The sum over all tasks of the array that ``count`` makes of a task's batches; 0 without tasks.
+def plain_names(df: DataFrame, *wanted: str) -> tuple:
+    """``df`` with column names that clash with nothing, and the new names of the ``wanted`` columns.
 
-    The arrays must be of one fixed size. They are added up in a tree of tasks, so the driver
-    gets only a few of them.
+    ``toDF(*df.columns)`` gives the names back.
     """
+    names = [f"own_{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), *[names[df.columns.index(name)] for name in wanted]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(count(batches))], pa.binary())], ["part"])
 
-    return df.mapInArrow(run, "part binary").rdd.map(lambda row: pickle.loads(row[0])).treeAggregate(0, np.add, np.add)
+def summed(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all tasks of the array of ``size`` numbers that ``count`` makes of a task's batches.
+
+    It is added up by place in the array, so that much reaches the driver and no more.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = np.asarray(count(batches), np.float64)
+        filled = np.flatnonzero(part)
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(part[filled])], ["place", "part"])
+
+    found = df.mapInArrow(run, "place int, part double").groupBy("place").agg(F.sum("part").alias("part")).toArrow()
+    total = np.zeros(size)
+    total[found.column("place").to_numpy()] = found.column("part").to_numpy()
+    return total

@@ -86,18 +86,28 @@ def _hashed(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(find, "doc_id bigint, text_key bigint, at int, start bigint, end bigint, stretch bigint")
 
 
-def shared_stretches(docs: DataFrame, size: int) -> DataFrame:
-    """All stretches of ``size`` or more words that another document holds too.
+def anchor_spots(docs: DataFrame, size: int) -> DataFrame:
+    """Per text, where the anchors are that another document has as well.
 
-    ``docs`` has ``doc_id``, ``text_key`` and ``text``. Returns ``doc_id``, ``text_key``, ``start``
-    and ``end`` in UTF-8 bytes, ``words``, ``cluster_id`` and ``first_doc``. A cluster is a stretch
-    of the first document that holds it. Stretches of different clusters can overlap.
+    ``docs`` has ``doc_id``, ``text_key`` and ``text``. Returns ``doc_id``, ``text_key`` and
+    ``anchors``, the numbers of their first words.
     """
     places = _anchor_places(docs, size)
     met = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     met = stage(met.where("low <> high").select("anchor"), "anchors")
     spots = places.join(met, "anchor", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("anchors"))
-    hashed = stage(_hashed(docs.join(stage(spots, "spots"), ["doc_id", "text_key"]), size), "stretches")
+    return stage(spots, "spots")
+
+
+def shared_stretches(docs: DataFrame, size: int) -> DataFrame:
+    """All stretches of ``size`` or more words that another document holds too.
+
+    ``docs`` has ``doc_id``, ``text_key``, ``text`` and the ``anchors`` of ``anchor_spots``. Returns
+    ``doc_id``, ``text_key``, ``start`` and ``end`` in UTF-8 bytes, ``words``, ``cluster_id`` and
+    ``first_doc``. A cluster is a stretch of the first document that holds it. Stretches of
+    different clusters can overlap.
+    """
+    hashed = stage(_hashed(docs, size), "stretches")
     first = F.min(F.struct("doc_id", "text_key", "at")).alias("first")
     origin = hashed.groupBy("stretch").agg(first, F.max("doc_id").alias("high")).where("first.doc_id <> high")
     # Neighbouring places have the same distance to their rank.
