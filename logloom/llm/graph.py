@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.staging import stage
+from logloom.llm.staging import scratch, stage
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -83,8 +83,10 @@ def link_in_buckets(
         return df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
     own = shared.select(F.struct("item", *extra).alias("x"), F.col("hub").alias("y"))
-    links = stage(check(pairs(own.where((F.col("x.item") != F.col("y.item")) & fits("x", "y")), "x.item", "y.item")), "links")
-    labels = stage(components(links), "labels")
+    with scratch():
+        links = stage(check(pairs(own.where((F.col("x.item") != F.col("y.item")) & fits("x", "y")), "x.item", "y.item")), "links", keep=True)
+    with scratch():
+        labels = stage(components(links), "labels", keep=True)
 
     def labelled(df: DataFrame, item: str, name: str) -> DataFrame:
         label = labels.select(F.col("item").alias("_item"), F.col("component").alias("_component"))
@@ -100,7 +102,8 @@ def link_in_buckets(
         (F.col("bucket") == F.col("other")) & (F.col("x.component") != F.col("y.component")) & fits("x", "y"),
     )
     rest = pairs(rest, "x.item", "y.item").join(links, ["a", "b"], "left_anti")
-    more = stage(check(rest), "links")
+    with scratch():
+        more = stage(check(rest), "links", keep=True)
     if more.isEmpty():
         return labels
     # The components found so far are stars, which takes fewer steps than starting from all links.

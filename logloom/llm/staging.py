@@ -6,12 +6,13 @@ small ones are broadcast by Spark's own threshold, large joins on them can be sp
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.session import work_dir
@@ -23,13 +24,20 @@ _open: list[list] = []
 
 @contextmanager
 def scratch() -> Iterator[None]:
-    """Tables staged inside are deleted at the end, but for those staged with ``keep``."""
+    """Tables staged inside are deleted at the end, but for those staged with ``keep``.
+
+    Spark deletes the shuffle files of a plan once the driver's memory is cleared of it, which is
+    asked for here: they take more disk than the tables.
+    """
     _open.append([])
     try:
         yield
     finally:
         for files, path in _open.pop():
             files.delete(path, True)
+        gc.collect()
+        if session := SparkSession.getActiveSession():
+            session._jvm.System.gc()
 
 
 def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:

@@ -95,8 +95,7 @@ def anchor_spots(docs: DataFrame, size: int) -> DataFrame:
     places = _anchor_places(docs, size)
     met = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     met = stage(met.where("low <> high").select("anchor"), "anchors")
-    spots = places.join(met, "anchor", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("anchors"))
-    return stage(spots, "spots")
+    return places.join(met, "anchor", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("anchors"))
 
 
 def shared_stretches(docs: DataFrame, size: int) -> DataFrame:
