@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from logloom.llm.staging import stage
 
-ARCHIVE_BYTES = 64 << 20
 _END = "\r\n"
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Mark all but one of the pages with equal payloads as revisits.
 
-    ``pages`` needs ``page_id``, ``url`` and ``html`` and must be a repeatable scan, such as a
-    table read from files; other columns are ignored. Adds ``payload`` (null html: empty),
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Adds ``payload`` (null html: empty),
     ``digest``, ``payload_bytes``, ``row_no``, and for revisits ``original`` and ``original_row``.
     The largest ``page_id`` is the original, a null one only if there is no other; of rows that repeat one is. Smaller payloads than
     ``least_bytes`` are never revisits.
@@ -34,6 +32,8 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     numbered = pages.select("page_id", "url", payload.alias("payload")).withColumn("row_no", F.monotonically_increasing_id())
     raw = F.col("payload").cast("binary")
     numbered = numbered.withColumns({"digest": F.sha1(raw), "payload_bytes": F.octet_length("payload").cast("bigint")})
+    # Row numbers differ when a table is read again in other splits, so they are written once.
+    numbered = stage(numbered, "pages")
     headers = stage(numbered.where(F.col("payload_bytes") >= least_bytes).select("page_id", "row_no", "digest"), "headers")
     groups = headers.groupBy("digest").agg(F.max(F.struct("page_id", "row_no")).alias("first"), F.count("*").alias("n"))
     groups = stage(groups.where("n > 1").select("digest", F.col("first.page_id").alias("original"), F.col("first.row_no").alias("original_row")), "groups")

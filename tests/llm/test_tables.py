@@ -27,6 +27,20 @@ def test_archives_round_trip(spark, scratch):
     assert sorted(texts.values()) == sorted([long, "short", "short", "", "", "x" * 300_000])
 
 
+def test_revisits_stay_right_when_the_table_is_split_anew(spark, scratch):
+    pages = [(i, "http://a.example/", "ab"[i % 2] * 2000 if i % 3 else f"{i} " * 900) for i in range(200)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(7).write.parquet(f"{scratch}/pages")
+    records = warc.resolve_revisits(spark.read.parquet(f"{scratch}/pages"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        warc.write_archives(records, f"{scratch}/archives")
+        found = warc.archived_pages(spark, f"{scratch}/archives").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.page_id: r.payload_digest for r in found} == {i: hashlib.sha1(html.encode()).hexdigest() for i, _, html in pages}
+    assert {r.refers_to for r in found} == {None, 199, 196 + 2 * (196 % 3 == 0)}
+
+
 @pytest.mark.parametrize("spread", [1, 50])
 def test_search_matches_brute_force(spark, spread):
     draw = np.random.default_rng(spread)
