@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
@@ -101,3 +101,32 @@ def approx_rank_quantiles(search: DataFrame, probabilities: Sequence[float] = (0
     )
     rows = values.select(F.explode("_z").alias("_r"))
     return rows.select(F.col("_r.q").cast("double").alias("q"), F.col("_r.rank").cast("int").alias("rank"))
+
+
+def daily_visitors(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``day, requests, visitors``: one small summary per day, from which any period can be answered.
+
+    ``visitors`` is a sketch of at most 16 KB (at 14) that knows the distinct uids of its day. It
+    would pass over an empty uid, so it takes hashes.
+    """
+    return log.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.hll_sketch_agg(F.xxhash64("uid"), lg_k).alias("visitors")
+    )
+
+
+def visitors_by_period(daily: DataFrame) -> DataFrame:
+    """``first_day, last_day, requests, visitors_estimate`` for every period between two days of ``daily``.
+
+    A visitor of several days counts once. Days without a date belong to no period.
+    """
+    days = daily.where("day is not null")
+    later = days.select(F.col("day").alias("last_day"), "requests", "visitors")
+    periods = days.select(F.col("day").alias("first_day")).join(later, F.col("first_day") <= F.col("last_day"))
+    # Each period is the one a day shorter, with one more sketch merged in.
+    so_far = Window.partitionBy("first_day").orderBy("last_day").rowsBetween(Window.unboundedPreceding, 0)
+    return periods.select(
+        "first_day",
+        "last_day",
+        F.sum("requests").over(so_far).alias("requests"),
+        F.hll_sketch_estimate(F.hll_union_agg("visitors").over(so_far)).alias("visitors_estimate"),
+    )

@@ -55,7 +55,7 @@ def _source(path: str | Source) -> Source:
 def _ordered(rows: DataFrame, numbered: bool) -> DataFrame:
     # Delivered lines carry no row id; the file path and line number order them within a file.
     line = F.col("line_no") if numbered else F.lit(None).cast("bigint").alias("line_no")
-    return rows.withColumn("row_id", F.struct("path", line))
+    return rows.withColumn("row_id", F.struct("path", line)).drop("modified")
 
 
 def load_search(spark: SparkSession, path: str | Source, numbered: bool = False) -> DataFrame:
@@ -80,12 +80,16 @@ def load_access(spark: SparkSession, path: str | Source, drop_trailing_empty: bo
 
 
 def load_lookup(spark: SparkSession, path: str | Source) -> DataFrame:
-    """User lookup records from a Parquet table or from text files; later lines are newer."""
+    """User lookup records from a Parquet table or from text files.
+
+    ``row_id`` orders them as every job does: a file written later is newer, then the later path,
+    then the later line.
+    """
     source = _source(path)
     if source.is_table(spark):
         return spark.read.parquet(source.path)
     parsed, _ = parse_lookup_lines(source.lines(spark, delivered.lookup_lines, numbered=True))
-    return _ordered(parsed, True).select("row_id", "uid", "info", "extra")
+    return parsed.select(F.struct("modified", "path", "line_no").alias("row_id"), "uid", "info", "extra")
 
 
 def _num(c: str) -> Column:
@@ -280,6 +284,19 @@ def shuffle_join_job(spark: SparkSession, input_path: str | Source, lookup_path:
     return _report(render_shuffle_join(log, load_lookup(spark, lookup_path)), output_path)
 
 
+def user_activity_job(
+    spark: SparkSession, search_path: str | Source, access_path: str | Source, lookup_path: str | Source, output_path: str
+) -> DataFrame:
+    """Write each user's searches, site requests and membership label as a table, and return it.
+
+    Every user of either log has a row; ``info`` is the latest lookup entry, null without one.
+    """
+    log = load_search(spark, search_path)
+    requests = load_access(spark, access_path)
+    joins.user_activity(log, requests, load_lookup(spark, lookup_path)).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def export_search_tsv_job(log: DataFrame, output_path: str) -> None:
     """Write search rows as tab-separated lines into a new folder; fails if it exists."""
     write_lines(log.select(search_line(log).alias("line")), output_path, overwrite=False)

@@ -50,7 +50,7 @@ class Source:
         if not has_files(spark, self.path):
             raise FileNotFoundError(f"no files under {self.path}")
         if numbered:
-            return _clean(read_text_lines(spark, self.path), self.path)
+            return _clean(read_text_lines(spark, self.path, with_modified=True), self.path)
         return read_plain_lines(spark, self.path)
 
 # Folder and name tests look at the whole path, so a root that is itself the search or lookup
@@ -68,7 +68,10 @@ def _read(spark: SparkSession, paths, glob: str) -> DataFrame:
 
 def _clean(lines: DataFrame, root: str | None) -> DataFrame:
     return lines.select(
-        strip_root(F.col("path"), root).alias("path"), "line_no", strip_bom("line", "line_no").alias("line")
+        strip_root(F.col("path"), root).alias("path"),
+        "line_no",
+        strip_bom("line", "line_no").alias("line"),
+        *[c for c in lines.columns if c == "modified"],
     )
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from logloom.functions.text import strip_bom
 
 _BOM = "﻿"
+# Files whose size says nothing about the length of their lines.
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _GLOB_SPECIAL = set("{}[]*?\\,")
 
 
@@ -84,7 +86,7 @@ def number_lines(raw: DataFrame, root: str | None = None, restore_bom: bool = Tr
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     line = F.col("line")
     if restore_bom:
-        bom_skipped = (line_no == 1) & (F.col("_unread") >= 2) & ~F.col("file").endswith(".gz")
+        bom_skipped = (line_no == 1) & (F.col("_unread") >= 2) & ~F.col("file").rlike(_COMPRESSED)
         line = F.when(bom_skipped, F.concat(F.lit(_BOM), line)).otherwise(line)
     return numbered.select(
         relative_path(F.col("file"), root).alias("path"),
@@ -112,10 +114,11 @@ def _scan(spark: SparkSession, paths: str | Sequence[str], path_glob: str | None
 def read_plain_lines(spark: SparkSession, paths: str | Sequence[str], path_glob: str | None = None) -> DataFrame:
     """``path`` and ``line`` of text files in one scan, for work that needs no line numbers.
 
-    The line ending, a carriage return included, and a byte-order mark at a file's start are gone.
+    The line ending, a carriage return included, and a byte-order mark at a file's start are gone;
+    the text source drops the latter itself, and one further on belongs to its line.
     """
     raw = _scan(spark, paths, path_glob, recursive=True)
-    return raw.select(relative_path(F.col("file"), None).alias("path"), F.regexp_replace("line", "^\uFEFF|\r\\z", "").alias("line"))
+    return raw.select(relative_path(F.col("file"), None).alias("path"), F.regexp_replace("line", "\r\\z", "").alias("line"))
 
 
 def has_files(spark: SparkSession, path: str, path_glob: str = "*") -> bool:
