@@ -92,12 +92,10 @@ def _chosen_order(seed: int) -> list[Column]:
 def heavy_user_examples(log: DataFrame, more_than: int = 10, k: int = 10, seed: int = 0) -> DataFrame:
     """One record (the earliest-arriving) for each of up to ``k`` heavy users.
 
-    Counting and picking the first record happen in one aggregation. The users shown are the first
-    ``k`` in an order fixed by hashing uid with ``seed``, so they are the same on every run.
+    The users shown are the first ``k`` in an order fixed by hashing uid with ``seed``, so they are
+    the same on every run. They are chosen from counts alone; only their rows are then compared.
     """
-    per_user = log.groupBy("uid").agg(F.count(F.lit(1)).alias("searches"), _first_record_per_user(log))
-    chosen = per_user.where(F.col("searches") > more_than).orderBy(*_chosen_order(seed)).limit(k)
-    return _expand_first(chosen)
+    return first_row_per_user(heavy_user_histories(log, more_than, k, seed))
 
 
 def heavy_user_histories(log: DataFrame, more_than: int = 10, k: int = 10, seed: int = 0) -> DataFrame:
