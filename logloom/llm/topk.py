@@ -15,44 +15,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS = (2, 8, 32)
+from logloom.llm.staging import stage
+
 QUERIES_AT_ONCE = 2048
 _ROWS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 1 << 15
+
+
+def resolutions(dimension: int) -> list[np.ndarray]:
+    """Where segments begin and end, coarse to fine.
+
+    The finest has three quarters of the components on their own and the rest in one segment, which
+    says more about vectors without any order in their components than many short segments.
+    """
+    even = [np.unique(np.linspace(0, dimension, min(n, dimension) + 1).astype(int)) for n in (2, 8)]
+    return [*even, np.append(np.arange(dimension * 3 // 4 + 1), dimension)]
 
 
-def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
+def segment_statistics(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Means and deviations per segment, scaled so that their dot product bounds that of the vectors."""
-    cuts = np.unique(np.linspace(0, x.shape[1], min(segments, x.shape[1]) + 1).astype(int))
     size = np.diff(cuts)
     mean = np.add.reduceat(x, cuts[:-1], axis=1) / size
-    spread = np.add.reduceat(x**2, cuts[:-1], axis=1) / size - mean**2
-    return np.hstack([mean, np.sqrt(np.maximum(spread, 0))]) * np.sqrt(np.tile(size, 2))
+    spread = np.sqrt(np.add.reduceat((x - np.repeat(mean, size, axis=1)) ** 2, cuts[:-1], axis=1))
+    return np.hstack([mean * np.sqrt(size), spread[:, size > 1]])
 
 
 class Best:
-    """The k best candidates so far of some queries of one dimension."""
+    """The k best candidates so far of some queries of one dimension.
+
+    ``compared`` counts the exact products computed.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
-        self.levels = [segment_statistics(vectors, s) for s in SEGMENTS]
+        self.cuts = resolutions(vectors.shape[1])
+        self.levels = [segment_statistics(vectors, cuts) for cuts in self.cuts]
+        self.length = np.linalg.norm(vectors, axis=1)
         self.scores = np.full((len(ids), k), -np.inf)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        self.compared = 0
 
     def add(self, ids: np.ndarray, x: np.ndarray) -> None:
-        least = self.scores[:, -1:]
-        alive = np.arange(len(ids))
-        for own, segments in zip(self.levels, SEGMENTS):
-            if np.isneginf(least).any():
+        least = self.scores[:, -1]
+        if np.isneginf(least).any():
+            # Without k candidates for every query there is nothing to drop.
+            self.compared += len(self.ids) * len(ids)
+            query, row = np.divmod(np.arange(len(self.ids) * len(ids)), len(ids))
+            self._keep(query, ids[row], (self.vectors @ x.T).ravel())
+            return
+        # Rounding must not drop a candidate that reaches the k-th best score exactly.
+        needed = least - 1e-9 * (self.length * np.linalg.norm(x, axis=1).max() + np.abs(least))
+        query, row = self._survivors(x, needed)
+        self.compared += len(query)
+        for first in range(0, len(query), _PAIRS_AT_ONCE):
+            q, r = query[first : first + _PAIRS_AT_ONCE], row[first : first + _PAIRS_AT_ONCE]
+            self._keep(q, ids[r], np.einsum("ij,ij->i", self.vectors[q], x[r]))
+
+    def _survivors(self, x: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and row whose bound reaches what the query needs at every resolution."""
+        alive = np.ones((len(needed), len(x)), bool)
+        for own, cuts in zip(self.levels, self.cuts):
+            queries, rows = np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
+            if not len(rows):
                 break
-            bound = own @ segment_statistics(x[alive], segments).T
-            alive = alive[(bound * (1 + 1e-9) + 1e-3 + 1e-9 * np.abs(bound) >= least).any(0)]
-            if not len(alive):
-                return
-        scores = self.vectors @ x[alive].T
-        better = (scores >= least) & (ids[alive][None, :] != self.ids[:, None])
-        for q in np.flatnonzero(better.any(1)):
-            new = np.flatnonzero(better[q])
-            score, found = np.append(self.scores[q], scores[q, new]), np.append(self.found[q], ids[alive[new]])
+            bound = own[queries] @ segment_statistics(x[rows], cuts).T
+            alive[np.ix_(queries, rows)] &= bound >= needed[queries, None]
+        return np.nonzero(alive)
+
+    def _keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Enter scored pairs, which come in the order of their queries."""
+        least, last = self.scores[query, -1], self.found[query, -1]
+        better = np.flatnonzero(((scores > least) | (scores == least) & (ids <= last)) & (ids != self.ids[query]))
+        query, ids, scores = query[better], ids[better], scores[better]
+        starts = np.flatnonzero(np.diff(query, prepend=-1))
+        for first, end in zip(starts, np.append(starts[1:], len(query))):
+            q = query[first]
+            score, found = np.append(self.scores[q], scores[first:end]), np.append(self.found[q], ids[first:end])
             order = np.lexsort((found, -score))[: self.k]
             self.scores[q], self.found[q] = score[order], found[order]
 
@@ -74,7 +112,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Rows with the
     query's own id do not count, nor do rows without an id, null or empty vectors, vectors with a
     null or non-finite component, and vectors of another dimension. A query id that repeats is
-    answered once; a candidate that repeats is found as often as it occurs. Queries are taken in blocks of a fixed size.
+    answered once; a candidate that repeats is found as often as it occurs. Queries are taken in blocks of
+    a fixed size; a block's matches are written before the next one is read, so the driver holds one.
     """
     bad = F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = lambda df: df.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<double>")).where(
@@ -83,7 +122,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     rows = usable(vectors)
     spark = vectors.sparkSession
     schema = "query_id bigint, vec_id bigint, score double"
-    found = spark.createDataFrame([], schema)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    answers = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     for block in _blocks(usable(queries).dropDuplicates(["vec_id"])):
         shared = spark.sparkContext.broadcast(block)
 
@@ -98,9 +138,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 columns = [own.ids[q], own.found[q, at], own.scores[q, at]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
-        found = found.union(rows.mapInArrow(search, schema))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        best = rows.mapInArrow(search, schema).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        answers = answers.union(stage(best.select("query_id", "rank", "vec_id", "score"), "matches"))
+        shared.destroy()
+    return answers
 
 
 def _blocks(queries: DataFrame) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:

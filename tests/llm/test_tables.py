@@ -61,11 +61,38 @@ def test_search_matches_brute_force(spark, spread):
 def test_segment_statistics_bound_the_product():
     draw = np.random.default_rng(6)
     a, b = draw.normal(size=(2, 50, 37))
-    for segments in topk.SEGMENTS:
-        bound = topk.segment_statistics(a, segments) @ topk.segment_statistics(b, segments).T
+    for cuts in topk.resolutions(37):
+        bound = topk.segment_statistics(a, cuts) @ topk.segment_statistics(b, cuts).T
         assert (bound >= a @ b.T - 1e-9).all()
 
 
+@pytest.mark.parametrize("clusters,most", [(40, 0.1), (0, 0.25)])
+def test_few_pairs_need_their_exact_product(clusters, most):
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=(20_000, 64))
+    if clusters:
+        x = x / 10 + draw.normal(size=(clusters, 64))[draw.integers(clusters, size=len(x))]
+    x = np.floor(256 * x / np.linalg.norm(x, axis=1, keepdims=True))
+    ids, asked = np.arange(len(x)), np.arange(0, len(x), 200)
+    best = topk.Best(asked, x[asked], 5)
+    for first in range(0, len(x), 1000):
+        best.add(ids[first : first + 1000], x[first : first + 1000])
+    assert best.compared < most * len(asked) * len(x)
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    wanted = np.stack([np.lexsort((ids, -own))[:5] for own in scores])
+    assert (best.found == wanted).all()
+
+
+@pytest.mark.parametrize("at_once", [7, 1000])
+def test_search_in_blocks_answers_every_query(spark, monkeypatch, at_once):
+    monkeypatch.setattr(topk, "QUERIES_AT_ONCE", at_once)
+    vectors = spark.createDataFrame([(i, [float(i % 5), float(i)]) for i in range(40)], "vec_id bigint, vector array<double>")
+    found = topk.nearest(vectors, vectors.where("vec_id % 2 = 0"), k=1).collect()
+    assert {r.query_id: r.vec_id for r in found} == {0: 1} | {i: 39 if i else 1 for i in range(2, 40, 2)}
+    assert topk.nearest(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, sf0001):
     import corpus_pipeline
 
