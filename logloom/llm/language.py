@@ -13,10 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.samples import hash_sample
 from logloom.llm.tokens import Slice, mix, slices
 
 UNDETERMINED = "und"
@@ -68,7 +67,11 @@ def trigram_profiles(part: Slice) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def learn(docs: DataFrame, train_rows: int = 4000) -> Codes:
-    """Fit the bit classifiers on at most ``train_rows`` rows of ``docs`` (doc_id, text, lang)."""
+    """Fit the bit classifiers on at most ``train_rows`` rows of ``docs`` (doc_id, text, lang).
+
+    Every language of ``docs`` gets an equal share of these rows, or all it has, and counts the same
+    in training. Should there be more languages than ``train_rows``, the most frequent are learned.
+    """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +82,7 @@ def learn(docs: DataFrame, train_rows: int = 4000) -> Codes:
                     cells = [x.astype(np.float16).tobytes() for x in rows]
                     yield pa.RecordBatch.from_arrays([lang, pa.array(cells, pa.binary())], ["lang", "cells"])
 
-    sample = hash_sample(known, "doc_id", train_rows).mapInArrow(profile, "lang string, cells binary").toArrow()
+    sample = _rows_of_each(known, train_rows).mapInArrow(profile, "lang string, cells binary").toArrow()
     names = sample.column("lang").to_pylist()
     languages = sorted(set(names))
     words = codewords(len(languages))
@@ -88,20 +91,34 @@ def learn(docs: DataFrame, train_rows: int = 4000) -> Codes:
     x = np.stack([np.frombuffer(c.as_py(), np.float16) for c in sample.column("cells")]).astype(np.float32)
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     row_of = {name: i for i, name in enumerate(languages)}
-    wanted = words[[row_of[name] for name in names]].astype(np.float32)
+    own = np.array([row_of[name] for name in names])
+    wanted = words[own].astype(np.float32)
+    weight = (1 / np.bincount(own)[own] / len(languages)).astype(np.float32)[:, None]
     weights = np.zeros((CELLS + 1, words.shape[1]), np.float32)
     momentum, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, 81):
         slope = -wanted / (1 + np.exp(np.clip(wanted * (x @ weights), -30, 30)))
-        change = x.T @ slope / len(x) + 1e-5 * weights
+        change = x.T @ (slope * weight) + 1e-5 * weights
         momentum = 0.9 * momentum + 0.1 * change
         square = 0.99 * square + 0.01 * change**2
         weights -= 0.3 * (momentum / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    right = (np.sign(x @ weights) == wanted).mean(0)
+    right = ((np.sign(x @ weights) == wanted) * weight).sum(0)
     trust = np.maximum(2 * right - 1, 0.01)
     return Codes(languages, words, trust / trust.sum(), weights)
 
 
+def _rows_of_each(known: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows in all: of each language those whose doc_id has the smallest hashes."""
+    languages = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows).select("lang")
+    each = rows // max(languages.count(), 1)
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    places = known.select("lang", F.xxhash64("doc_id").alias("place")).join(F.broadcast(languages), "lang")
+    last = places.withColumn("number", number).where(F.col("number") <= each).groupBy("lang").agg(F.max("place").alias("last"))
+    # One row per language, so at most ``rows``. Rows with one doc_id share a hash and are counted again.
+    near = known.withColumn("place", F.xxhash64("doc_id")).join(F.broadcast(last), "lang").where("place <= last")
+    return near.withColumn("number", number).where(F.col("number") <= each).select("text", "lang")
+
+
 def decode(margins: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nearest codeword, its share of belief, and whether the runner-up is almost as near."""
     losses = np.logaddexp(0, -margins[:, None, :] * codes.words[None])

@@ -2,12 +2,13 @@
 
 Words that mark toxic documents are learned from labels and kept in a trie. A word of a text is
 looked up by walking the trie together with its Levenshtein automaton, which finds every term one
-edit away without listing variants. A term counts less where quotation marks or a reporting verb
-stand around it, because then it is likely mentioned rather than meant.
+edit away without listing variants. A term counts less inside a quotation or after a reporting verb,
+because then it is likely mentioned rather than meant.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,10 +27,24 @@ LEAST_FUZZY = 5
 QUOTED_SHARE = 0.3
 WINDOW_BYTES = 60
 REMEMBERED_WORDS = 200_000
-_QUOTES = ('"', "“", "”", "„", "«", "»")
+_QUOTES = re.compile('["“”„«»]')
 _REPORTING = ("quote", "quoted", "said", "called me", "wrote", "the word", "the term")
 
 
+def _opens(text: str, at: int) -> bool:
+    """Whether the quotation mark at a place begins a quotation: it then stands close to what follows only."""
+    follows = at + 1 < len(text) and not text[at + 1].isspace() and text[at + 1] not in ".,;:!?)]}"
+    precedes = at > 0 and not text[at - 1].isspace() and text[at - 1] not in "([{:-–—"
+    return follows if follows != precedes else text[at] in "“„«"
+
+
+def _in_quotation(text: str, start: int, end: int) -> bool:
+    """Whether the last mark before a word opens a quotation and the next one after it closes one."""
+    before = [mark.start() for mark in _QUOTES.finditer(text, 0, start)]
+    after = _QUOTES.search(text, end)
+    return bool(before) and after is not None and _opens(text, before[-1]) and not _opens(text, after.start())
+
+
 class Trie:
     """Terms by their letters; a node is a dict of children, with the term's number under ''."""
 
@@ -143,7 +158,7 @@ class Matcher:
                     low, high = part.offsets[doc], part.offsets[doc + 1]
                     before = raw[max(low, start - WINDOW_BYTES) : start].decode("utf-8", "ignore")
                     after = raw[end : min(high, end + WINDOW_BYTES)].decode("utf-8", "ignore")
-                    marked = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
+                    marked = _in_quotation(before + word + after, len(before), len(before) + len(word))
                     yield doc, match[0], match[1], marked or any(verb in before for verb in _REPORTING), word
 
         return np.bincount(found.doc, minlength=part.count), walk()
@@ -197,7 +212,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", train_rows:
     """Learn the lexicon and the score from at most ``train_rows`` labelled documents.
 
     Copies would make every word they share look telling, so of documents with the same smallest
-    n-gram hash only one is learned from. Without labels or telling words every score is low.
+    n-gram hash only one is learned from. The lexicon has the ``terms`` most telling words. Without labels or telling words every score is low.
     """
     chosen = F.broadcast(labelled_ids(labels, label, train_rows))  # bounded by train_rows
     sample = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, "doc_id").select("text", "label").limit(train_rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -98,6 +99,35 @@ def test_codewords_lie_apart():
         assert min(apart) >= max(1, words.shape[1] // 4)
 
 
+def test_decoding_finds_the_codeword_with_the_smallest_loss():
+    draw = np.random.default_rng(3)
+    words = language.codewords(6)
+    trust = draw.random(words.shape[1])
+    codes = language.Codes(list("abcdef"), words, trust / trust.sum(), np.zeros((1, 1)))
+    margins = draw.normal(size=(200, words.shape[1]))
+    best, score, unsure = language.decode(margins, codes)
+    for own, found, sure in zip(margins, best, ~unsure):
+        loss = [sum(t * math.log1p(math.exp(-m * bit)) for t, m, bit in zip(codes.trust, own, word)) for word in words]
+        assert found == int(np.argmin(loss))
+        assert not sure or sorted(loss)[1] - min(loss) > 1e-3
+    assert ((score > 0) & (score <= 1)).all() and 0 < unsure.sum() < len(best)
+
+
+def test_a_rare_language_is_learned(spark):
+    # Made-up languages: words over letters of their own.
+    draw = random.Random(12)
+    say = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(60))
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
+    rows = [(i, say(letters[lang]), lang) for i, lang in enumerate(["aa"] * 900 + ["bb"] * 600 + ["cc"] * 3)]
+    rows += [(5000, say("abcde"), "aa")] * 300
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    codes = language.learn(docs, train_rows=90)
+    assert codes.languages == ["aa", "bb", "cc"]
+    new = spark.createDataFrame([(i, say(own), lang) for i, (lang, own) in enumerate(letters.items())], "doc_id int, text string, lang string")
+    assert {list(letters)[r.doc_id]: r.lang_pred for r in language.identify(new, codes).collect()} == {lang: lang for lang in letters}
+    assert language.learn(docs, train_rows=2).languages == ["aa", "bb"]
+
+
 def held_out(spark, folder, query, check):
     docs = {r.doc_id: r for r in query(spark, folder).collect()}
     labels = {r.doc_id: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
@@ -150,6 +180,32 @@ def test_misspelled_and_quoted_terms():
     assert score[0] > score[2] > score[1] > score[3] == score[4]
 
 
+def within_one_edit(a, b):
+    if len(a) == len(b):
+        differ = [i for i in range(len(a)) if a[i] != b[i]]
+        return len(differ) < 2 or differ == [differ[0], differ[0] + 1] and a[differ[0]] + a[differ[1]] == b[differ[1]] + b[differ[0]]
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def test_terms_one_edit_away_equal_comparing_all():
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abé") for _ in range(draw.randrange(1, 8)))
+    terms = sorted({word() for _ in range(60)}, key=lambda _: draw.random())
+    trie = toxicity.Trie(terms)
+    for asked in {word() for _ in range(1500)}:
+        assert trie.one_edit(asked) == next((i for i, term in enumerate(terms) if within_one_edit(asked, term)), None), asked
+
+
+def test_only_words_inside_a_quotation_are_quoted():
+    # Made-up insults, quoted and meant.
+    quoted = ['a "blockhead" b', 'a "you blockhead", b', "„blockhead“.", "« blockhead »", '("blockhead")', "“a” “blockhead”"]
+    meant = ['"Good morning." You blockhead! "Goodbye."', "blockhead", '"blockhead', 'blockhead"', "„a“ blockhead „b“"]
+    for text in quoted + meant:
+        at = text.index("blockhead")
+        assert toxicity._in_quotation(text, at, at + 9) == (text in quoted), text
+
+
 def test_harmless_neighbours_leave_misspellings_of_a_term_findable(spark):
     draw = random.Random(6)
     plain = ["".join(draw.choice("klmnop") for _ in range(8)) for _ in range(300)]
