@@ -6,12 +6,14 @@ import os
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logloom.llm import decontaminate, language, packing, pseudo_likelihood, quality, queries, toxicity
+from logloom.llm.tokens import slices, words
 
 ODD = [(900, None), (901, ""), (902, "12 !?"), (903, "a" * 50_000), (904, "x"), (904, "x")]
 SCHEMA = "doc_id bigint, text string, score string, label string"
@@ -230,3 +232,39 @@ def test_likelihood_prefers_learned_order(spark):
     model = pseudo_likelihood.learn(frame(spark, docs))
     found = {r.doc_id: r.per_word for r in pseudo_likelihood.score(frame(spark, [(1, " ".join(text)), (2, " ".join(shuffled))]), model).collect()}
     assert found[1] > found[2]
+
+
+def test_likelihood_equals_a_direct_calculation(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 400}" for _ in range(draw.randrange(1, 60))) for _ in range(80)]
+    docs = frame(spark, [(i // 2, text) for i, text in enumerate(texts)] + [(None, texts[0]), *ODD])
+    hashes = lambda text: [int(h) for part in slices(pa.array([text])) for h in words(part).hash]
+    counts = Counter(h for text in [*texts, texts[0], *[t for _, t in ODD if t]] for h in hashes(text))
+    model = pseudo_likelihood.learn(docs, held=20)
+    known, network = model.known, pseudo_likelihood.Network(model.flat)
+    assert 0 < len(known.keys) <= 20 and model.other_counts is not None
+    place = {int(key): i for i, key in enumerate(known.keys)}
+    # Hashes count as signed where they choose a class.
+    tail = lambda h: (h - (h >> 63 << 64)) % pseudo_likelihood.RARE_CLASSES
+    rare = Counter()
+    for h, n in counts.items():
+        rare[tail(h)] += n * (h not in place)
+
+    def likelihood(text):
+        found, total = hashes(text), 0.0
+        row = [known.rows[place[h]] if h in place else pseudo_likelihood.KNOWN_WORDS + tail(h) for h in found]
+        for i, h in enumerate(found):
+            hidden = network.bend[0].astype(float)
+            for side, weights in zip(pseudo_likelihood.SIDES, network.sides):
+                hidden = hidden + network.table[row[i + side] if 0 <= i + side < len(row) else -1] @ weights
+            out = np.tanh(hidden) @ network.out + network.base[0]
+            kind = known.classes[place[h]] if h in place else pseudo_likelihood.KNOWN_CLASSES + tail(h)
+            share = known.shares[place[h]] if h in place else math.log(max(counts[h], 1) / (rare[tail(h)] + 1))
+            total += out[kind] - math.log(np.exp(out).sum()) + share
+        return len(found), total
+
+    asked = [texts[3], texts[4], "never seen before", texts[3], ""]
+    scores = pseudo_likelihood.score(frame(spark, [(i % 3, text) for i, text in enumerate(asked)]), model).collect()
+    found = sorted((r.doc_id, r.words, r.log_likelihood) for r in scores)
+    for (doc_id, many, total), wanted in zip(found, sorted((i % 3, *likelihood(text)) for i, text in enumerate(asked)), strict=True):
+        assert (doc_id, many) == wanted[:2] and total == pytest.approx(wanted[2], abs=1e-3)
