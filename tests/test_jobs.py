@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.plans import jobs
+from logloom.plans import cleaning, jobs
 from logloom.sources.tables import read_table
 from tests.helpers import duck_rows, rows_of
 
@@ -117,3 +117,21 @@ def test_user_trails_job_on_delivered_text(spark, scratch):
     out = os.path.join(scratch, "trails-out")
     jobs.user_trails_job(spark, root, out)
     assert sorted(_lines(spark, out)) == ["u1\t/a#/b#/a", "u2\t/c"]
+
+
+def test_cleaning_accounts_for_every_line(spark, scratch):
+    line = lambda minute, uid, keyword="word": f"20260302{minute // 60:02}{minute % 60:02}00\t{uid}\t{keyword}\t1\t1\thttp://a.example/"
+    texts = ["short\tline", "", line(0, "a").replace("2026", "then"), line(0, "a"), line(1, "a"), line(0, "a"), line(0, "a", "Word")]
+    # Three lines in an hour make a crawler: "fast" has them, "slow" has the third when the hour is over.
+    texts += [line(m, "fast") for m in (0, 300, 330, 359)] + [line(m, "slow") for m in (0, 30, 60)]
+    texts += [line(m, "") for m in range(5)] + [line(5, "twice")] * 4
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    counts = cleaning.clean_search_lines(lines, f"{scratch}/clean", more_than=2)
+    # User "a" has three lines left within an hour.
+    assert counts == {"read": len(texts), "kept": 9, "malformed": 3, "repeated": 4, "crawler": 7}
+    kept = {r.line_id for r in spark.read.parquet(f"{scratch}/clean/search").collect()}
+    dropped = {r.line_id: (r.line, r.reason) for r in spark.read.parquet(f"{scratch}/clean/dropped").collect()}
+    assert kept == set(range(11, 20)) and dropped.keys() == set(range(len(texts))) - kept
+    assert all(texts[i] == text for i, (text, _) in dropped.items())
+    assert {i for i, (_, reason) in dropped.items() if reason == "repeated"} == {5, 20, 21, 22}
+    assert cleaning.clean_search_lines(lines.limit(0), f"{scratch}/none")["read"] == 0

@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import pytest
 
-from logloom.operators import corrections, navigation, sketches
+from logloom.operators import corrections, navigation, related, sketches
 from logloom.plans import jobs
 from logloom.sources import text
 
@@ -101,6 +101,33 @@ def test_corrections_equal_comparing_all_keywords(spark):
     assert {tuple(r) for r in corrections.keyword_corrections(log).collect()} == wanted
 
 
+@pytest.mark.parametrize("k,busy", [(1, 0.5), (2, 0.9), (3, 0.2), (50, 0.5)])
+def test_similar_keywords_equal_scoring_all_pairs(spark, k, busy):
+    draw = random.Random(9)
+    # Two pages belong to many keywords, the others to few.
+    page = lambda: draw.choice(["hot", "warm"]) if draw.random() < busy else f"p{draw.randrange(60)}"
+    rows = [(f"k{draw.randrange(80)}", draw.choice(["", page(), page()]), f"u{draw.randrange(30)}") for _ in range(1500)]
+    rows += [("alone", "own", "u"), ("nothing", "", "u"), ("金", "hot", ""), ("", "hot", "u")] * 2
+    users, word, at = defaultdict(int), defaultdict(int), defaultdict(dict)
+    for keyword, url, _ in {r for r in rows if r[1]}:
+        users[keyword, url] += 1
+        word[keyword] += 1
+        at[url][keyword] = 0
+    scores = defaultdict(lambda: defaultdict(float))
+    for url, keywords in at.items():
+        total = sum(users[r, url] for r in keywords)
+        for q in keywords:
+            for r in keywords:
+                if q != r:
+                    scores[q][r] += users[q, url] / word[q] * users[r, url] / total
+    wanted = {}
+    for q, others in scores.items():
+        for place, r in enumerate(sorted(others, key=lambda r: (-round(others[r], 12), r.encode()))[:k], 1):
+            wanted[q, place] = (r, pytest.approx(others[r]))
+    log = spark.createDataFrame(rows, "keyword string, url string, uid string")
+    assert {(r.keyword, r.place): (r.similar_keyword, r.score) for r in related.similar_keywords(log, k).collect()} == wanted
+
+
 def deliver(path, text, pack=bytes):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "wb") as file:
