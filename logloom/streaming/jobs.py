@@ -111,33 +111,39 @@ def heavy_user_alerts_stream(search: DataFrame, more_than: int = 10) -> DataFram
 # ---------------------------------------------------------------- runnable jobs
 
 
-def run_searches_per_user(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    stream = searches_per_user_stream(table_stream(spark, source_dir, SEARCH_SCHEMA))
+def run_searches_per_user(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1
+) -> StreamingQuery:
+    stream = searches_per_user_stream(table_stream(spark, source_dir, SEARCH_SCHEMA, max_files_per_trigger))
     return sinks.start(stream, sinks.epoch_writer(sink_dir), checkpoint, "update", available_now)
 
 
-def run_pv_uv(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    stream = pv_uv_stream(table_stream(spark, source_dir, ACCESS_SCHEMA))
+def run_pv_uv(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1
+) -> StreamingQuery:
+    stream = pv_uv_stream(table_stream(spark, source_dir, ACCESS_SCHEMA, max_files_per_trigger))
     return sinks.start(stream, sinks.epoch_writer(sink_dir), checkpoint, "update", available_now)
 
 
-def run_hourly_searches(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    stream = hourly_searches_stream(table_stream(spark, source_dir, SEARCH_SCHEMA))
+def run_hourly_searches(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1
+) -> StreamingQuery:
+    stream = hourly_searches_stream(table_stream(spark, source_dir, SEARCH_SCHEMA, max_files_per_trigger))
     return sinks.start(stream, sinks.epoch_writer(sink_dir), checkpoint, "update", available_now)
 
 
 def run_heavy_user_alerts(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, more_than: int = 10, available_now: bool = True
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, more_than: int = 10, available_now: bool = True, max_files_per_trigger: int = 1
 ) -> StreamingQuery:
-    stream = heavy_user_alerts_stream(table_stream(spark, source_dir, SEARCH_SCHEMA), more_than)
+    stream = heavy_user_alerts_stream(table_stream(spark, source_dir, SEARCH_SCHEMA, max_files_per_trigger), more_than)
     return sinks.start(stream, sinks.epoch_writer(sink_dir), checkpoint, "append", available_now)
 
 
 def run_top_uris(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, k: int = 10, available_now: bool = True
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, k: int = 10, available_now: bool = True, max_files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Replace the top-k after each batch: complete mode hands each batch every URI's count."""
-    stream = visits_stream(table_stream(spark, source_dir, ACCESS_SCHEMA))
+    stream = visits_stream(table_stream(spark, source_dir, ACCESS_SCHEMA, max_files_per_trigger))
     return sinks.start(stream, sinks.epoch_writer(sink_dir, lambda counts: top_k_visits(counts, k)), checkpoint, "complete", available_now)
 
 
