@@ -9,6 +9,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from logloom.operators import corrections, navigation, related, sketches
@@ -157,3 +158,19 @@ def test_byte_order_marks_inside_a_file_stay(spark, scratch):
     deliver(f"{scratch}/marks", "﻿first\n﻿second\n")
     plain = sorted(r.line for r in text.read_plain_lines(spark, f"{scratch}/marks").collect())
     assert plain == ["first", "﻿second"]
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 10_000])
+def test_pairs_add_up_whatever_is_held_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(related, "_PAIRS_AT_ONCE", at_once)
+    draw = np.random.default_rng(4)
+    row, column, many = np.sort(draw.integers(0, 9, 40)), draw.integers(0, 12, 50), draw.integers(0, 8, 40)
+    first, there, back = draw.integers(0, 42, 40), draw.random(40), draw.random(50)
+    wanted = defaultdict(float)
+    for i in range(40):
+        for j in range(first[i], first[i] + many[i]):
+            wanted[row[i] * (column.max() + 1) + column[j]] += there[i] * back[j]
+    found = list(related._added_up(row, column, first, many, there, back))
+    pairs = np.concatenate([pair for pair, _ in found])
+    assert len(pairs) == len(wanted)
+    assert dict(zip(pairs, np.concatenate([score for _, score in found]))) == pytest.approx(wanted)
