@@ -268,3 +268,8 @@ def test_likelihood_equals_a_direct_calculation(spark):
     found = sorted((r.doc_id, r.words, r.log_likelihood) for r in scores)
     for (doc_id, many, total), wanted in zip(found, sorted((i % 3, *likelihood(text)) for i, text in enumerate(asked)), strict=True):
         assert (doc_id, many) == wanted[:2] and total == pytest.approx(wanted[2], abs=1e-3)
+
+
+def test_every_word_is_trained_on_once():
+    turns = [pseudo_likelihood._targets(1000, 3, turn) for turn in range(pseudo_likelihood.ROUNDS)]
+    assert sorted(np.concatenate(turns)) == list(range(1000))
