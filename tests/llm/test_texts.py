@@ -270,6 +270,28 @@ def test_likelihood_equals_a_direct_calculation(spark):
         assert (doc_id, many) == wanted[:2] and total == pytest.approx(wanted[2], abs=1e-3)
 
 
+@pytest.mark.parametrize("scale", [1, 400])
+def test_gradient_steps_equal_a_direct_calculation(scale):
+    draw = np.random.default_rng(6)
+    network = pseudo_likelihood.Network()
+    network.out *= scale
+    table, sides, bend, out, base = (part.astype(float) for part in (network.table, network.sides, network.bend, network.out, network.base))
+    near, wanted = draw.integers(0, 50, (300, len(pseudo_likelihood.SIDES))), draw.integers(0, pseudo_likelihood.CLASSES, 300)
+    network.train(near, wanted, rate=0.3)
+    for rows, right in ((near[:256], wanted[:256]), (near[256:], wanted[256:])):
+        hidden = np.tanh(sum(table[rows[:, i]] @ side for i, side in enumerate(sides)) + bend)
+        chance = np.exp(hidden @ out + base - (hidden @ out + base).max(1, keepdims=True))
+        miss = 0.3 / len(right) * (chance / chance.sum(1, keepdims=True) - np.eye(pseudo_likelihood.CLASSES)[right])
+        back = miss @ out.T * (1 - hidden**2)
+        steps = [(rows[:, i], 16 * back @ side.T, table[rows[:, i]].T @ back) for i, side in enumerate(sides)]
+        out, base, bend = out - hidden.T @ miss, base - miss.sum(0), bend - back.sum(0)
+        sides = sides - np.stack([step[2] for step in steps])
+        for row, step, _ in steps:
+            np.subtract.at(table, row, step)
+    for found, right in zip((network.table, network.sides, network.bend, network.out, network.base), (table, sides, bend, out, base)):
+        assert np.allclose(found, right, rtol=1e-3, atol=1e-4 * scale)
+
+
 def test_every_word_is_trained_on_once():
     turns = [pseudo_likelihood._targets(1000, 3, turn) for turn in range(pseudo_likelihood.ROUNDS)]
     assert sorted(np.concatenate(turns)) == list(range(1000))
